@@ -31,7 +31,8 @@ def join_tables(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
         raise ValueError(f"unknown join type {how!r}")
     keys = list(keys)
     if kind in ("left_semi", "left_anti"):
-        return left.join(right.select(*keys), on=keys, how=kind)
+        joined = left.join(right.select(*keys), on=keys, how=kind)
+        return joined.select(*[F.col(f"`{c}`") for c in left.columns])
     taken = {c.lower() for c in left.columns}
     key_set = {k.lower() for k in keys}
     renames: dict[str, str] = {}
