@@ -149,7 +149,7 @@ WITH f AS (
     CASE WHEN v.id_concessionarias IS NOT NULL AND v.id_concessionarias NOT IN (SELECT id_concessionarias FROM concessionarias WHERE id_concessionarias IS NOT NULL) THEN 'unknown_dealership' END,
     CASE WHEN v.id_vendedores IS NULL OR v.id_vendedores NOT IN (SELECT id_vendedores FROM vendedores WHERE id_vendedores IS NOT NULL) THEN 'unknown_seller' END,
     CASE WHEN v.id_veiculos IS NOT NULL AND v.id_veiculos NOT IN (SELECT id_veiculos FROM veiculos WHERE id_veiculos IS NOT NULL) THEN 'unknown_vehicle' END
-  ], x -> x IS NOT NULL)) AS failed
+  ], lambda x: x IS NOT NULL)) AS failed
   FROM vendas v)
 SELECT id_vendas, failed, len(failed) = 0 AS passed FROM f
 """
