@@ -130,3 +130,18 @@ def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
                     F.coalesce("sales", F.lit(0)).alias("sales"),
                     F.coalesce("distinct_sales", F.lit(0)).alias("distinct_sales"),
                     "total_paid", "first_purchase", "last_purchase"))
+
+
+def encrypted_customers(spark: SparkSession, source_dir: str, key: bytes | None = None) -> DataFrame:
+    """Customers with tax id and name encrypted under one key, each token checked by
+    decrypting it back (``<column>_plain_ok``)."""
+    from lakestrata.functions.crypto import decrypt, encrypt_columns, new_key
+
+    key = key or new_key()
+    c = read_source(spark, source_dir, "clientes")
+    enc = encrypt_columns(c.withColumns({"_p_cpf": F.col("cpf_cnpj"), "_p_cli": F.col("cliente")}),
+                          ["cpf_cnpj", "cliente"], key)
+    ok = lambda tok, src: F.coalesce(decrypt(F.col(tok), key) == F.col(src),
+                                     F.col(tok).isNull() & F.col(src).isNull())
+    return enc.select(*CLIENTES_COLUMNS, ok("cpf_cnpj", "_p_cpf").alias("cpf_cnpj_plain_ok"),
+                      ok("cliente", "_p_cli").alias("cliente_plain_ok"))

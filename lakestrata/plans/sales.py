@@ -181,3 +181,16 @@ LEFT JOIN (SELECT id_vendedores, MAX(data_venda) AS last_sale,
            FROM vendas GROUP BY id_vendedores) a ON s.id_vendedores = a.id_vendedores
 WHERE s.id_vendedores IS NOT NULL
 """
+
+
+def upsert_sales(lake: Lake, batch: DataFrame, table: str = "vendas") -> DataFrame:
+    """Merge a batch into ``silver.<table>`` by sale id: winners under the current-version
+    ordering replace stored rows, new ids are inserted, losers change nothing; the
+    same batch merged twice gives the same table."""
+    from lakestrata.operators.versions import merge_latest
+    from lakestrata.sinks.tables import overwrite_staged
+
+    name = lake.table("silver", table)
+    merged = merge_latest(lake.spark.table(name), batch.select(*VENDAS_COLUMNS), "id_vendas")
+    overwrite_staged(lake.spark, merged, name, lake.staging())
+    return lake.spark.table(name)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakestrata import paths
@@ -75,4 +76,8 @@ def append_merge_schema(spark: SparkSession, df: DataFrame, table: str,
     if new:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
-    df.write.mode("append").saveAsTable(table)
+    target = spark.table(table).schema
+    present = {c.lower(): c for c in df.columns}
+    aligned = df.select(*[F.col(f"`{present[f.name.lower()]}`").alias(f.name) if f.name.lower() in present
+                          else F.lit(None).cast(f.dataType).alias(f.name) for f in target.fields])
+    aligned.write.insertInto(table)
