@@ -10,12 +10,17 @@ from lakestrata.plans.dimensions import vehicles
 from lakestrata.sources.tables import read_source
 
 
-def approx_distinct_buyers(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buyers per dealership and month (HyperLogLog++, ~1% error)."""
+def approx_distinct_buyers(spark: SparkSession, source_dir: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct buyers per dealership and month.
+
+    A DataSketches HLL sketch per group (2^lg_k buckets, ~0.8% error at lg_k 14) keeps
+    exact hash coupons while a group is small, so small counts come out exact, and the
+    sketches are mergeable, e.g. months into quarters with ``hll_union_agg``.
+    """
     s = read_source(spark, source_dir, "vendas").where(
         F.col("id_concessionarias").isNotNull() & F.col("id_clientes").isNotNull() & F.col("data_venda").isNotNull())
     return (s.groupBy("id_concessionarias", utc_month(F.col("data_venda")).alias("month"))
-            .agg(F.approx_count_distinct("id_clientes", rsd).alias("buyers_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id_clientes", lg_k)).alias("buyers_estimate")))
 
 
 def approx_price_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:

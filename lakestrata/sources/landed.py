@@ -167,7 +167,7 @@ def _parse_file(pdf: pd.DataFrame) -> pd.DataFrame:
         out_no.append(start)
         out_fields.append([f if f != "" else None for f in record])
     return pd.DataFrame({"path": pdf["path"].iat[0], "line_no": pd.Series(out_no, dtype="int64"),
-                         "fields": out_fields})
+                         "fields": pd.Series(out_fields, dtype=object)})
 
 
 def parse_records(lines: DataFrame, delimiters: DataFrame, headers: DataFrame) -> DataFrame:
