@@ -113,12 +113,19 @@ def split_line(line: Column, delimiter: Column) -> Column:
     return F.transform(raw, lambda x: F.nullif(unquote(x), F.lit("")))
 
 
+NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def is_number(x: Column) -> Column:
-    return x.try_cast("double").isNotNull()
+    """Decimal or scientific notation; a regular expression, so failing values cost no
+    exception inside the cast."""
+    return x.rlike(NUMBER_TEXT)
 
 
 def is_timestamp(x: Column) -> Column:
-    return F.try_to_timestamp(x, F.lit(TIMESTAMP_TEXT)).isNotNull()
+    """A date-time text that parses; the cheap shape test runs first, so only
+    candidates reach the parser."""
+    return x.rlike(r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}") & F.try_to_timestamp(x, F.lit(TIMESTAMP_TEXT)).isNotNull()
 
 
 def detect_headers(lines: DataFrame, delimiters: DataFrame) -> DataFrame:
