@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -21,8 +22,13 @@ _L = "A-Za-zÀ-ÖØ-öø-ɏ"
 PART = re.compile(rf" ?(?:[{_L}]++(?=[\x00-\x7f]|\Z)|[0-9]++(?=[\x00-\x7f]|\Z)"
                   rf"|[!-&(-/:-@\[-`{{-~]++(?=[ \nA-Za-z0-9]|\Z))|\n(?=[!-~{_L}])"
                   r"|(?s:.)+?(?:(?<=[!-~])(?= [!-~])|\Z)")
-#: Distinct strings that a worker remembers of each kind, and the longest one worth it.
-REMEMBERED, LONGEST = 500_000, 40
+_LETTERS = re.compile(rf" ?[{_L}]+")
+#: Parts that are new in a group of texts are encoded together, with this between them.
+BETWEEN = "\n7\n"
+#: Distinct strings of each kind that a worker remembers between groups, the earliest first.
+REMEMBERED = 500_000
+#: Texts whose new parts are encoded together.
+GROUP = 500
 
 
 class PartIds(dict):
@@ -34,13 +40,31 @@ class PartIds(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.words = WordIds(self)
+        self.digit, self.breaks = self._ids("7")[0], self._ids("\n")
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def __missing__(self, part: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(part) <= LONGEST and len(self) < REMEMBERED:
-            self[part] = ids
+        self[part] = ids = self._ids(part).tobytes()
         return ids
 
+    def learn(self, texts: list[str]) -> None:
+        """Encode the new parts of these texts that consist of letters in a single call."""
+        for known in (self, self.words):
+            for old in list(known)[REMEMBERED:]:
+                del known[old]
+        new = {w for w in set().union(*(t.split(" ") for t in texts)) if w not in self.words}
+        parts = list({p for w in new for p in PART.findall(" " + w) if p not in self and _LETTERS.fullmatch(p)})
+        if parts:
+            ids = self._ids(BETWEEN.join(parts))
+            ids = ids[~np.isin(ids, self.breaks)]
+            ends = np.append(np.flatnonzero(ids == self.digit), len(ids))
+            data, at = ids.tobytes(), 0
+            for part, end in zip(parts, ends.tolist(), strict=True):
+                self[part] = data[4 * at:4 * end]
+                at = end + 1
+
     def of(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, PART.findall(text)))
 
@@ -66,9 +90,7 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise BlankRun
-        ids = self.parts.of(" " + word)
-        if len(word) <= LONGEST and len(self) < REMEMBERED:
-            self[word] = ids
+        self[word] = ids = self.parts.of(" " + word)
         return ids
 
 
@@ -86,5 +108,7 @@ class SharedTokenizer:
     def encode(self, texts: Iterator[str | None], end_id: int) -> Iterator[np.ndarray]:
         """The ids of each text followed by ``end_id``; null is empty."""
         parts, end = part_ids(self.definition.value), np.array([end_id], "<u4").tobytes()
-        for text in texts:
-            yield np.frombuffer(parts.encode(text or "") + end, "<u4")
+        while group := [t or "" for t in islice(texts, GROUP)]:
+            parts.learn(group)
+            for text in group:
+                yield np.frombuffer(parts.encode(text) + end, "<u4")
