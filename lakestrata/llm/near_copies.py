@@ -9,6 +9,8 @@ arrival would be later than all places of its text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -28,6 +30,7 @@ PROMISING = 0.65
 #: Members of a bucket that are compared at once; larger buckets are cut into blocks.
 BLOCK = 1500
 ROWS_PER_TASK = 20_000
+BLOCK_KEY = ["bucket", "low", "high"]
 
 
 def shingles(group: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,53 +137,80 @@ def similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return both.where(common >= least * (F.size("left") + F.size("right") - common)).select("a", "b")
 
 
-def _promising(best_only: bool):
-    """Pairs of one task's blocks that lie in different classes and have alike signatures."""
+def _promising(task: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+    """Rows of one task to compare: a row, and those after it in its block whose class differs
+    and whose signature is alike, the most alike first. A pair belongs to its first shared band."""
+    sign = np.frombuffer(b"".join(task["signature"]), "<u2").reshape(len(task), PLACES)
+    label, block, keys = task["label"].to_numpy(), task["block"].to_numpy(), task[BLOCK_KEY].to_numpy()
+    cuts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1), [True]]))
+    for begin, end in zip(cuts[:-1], cuts[1:]):
+        band, across = int(task["band"][begin]), keys[begin, 1] != keys[begin, 2]
+        for i in range(begin, end - 1):
+            rest = np.arange(i + 1, end)
+            rest = rest[(label[rest] != label[i]) & ((block[rest] != block[i]) | (not across))]
+            same = sign[rest] == sign[i]
+            share = same.mean(axis=1)
+            earlier = same[:, :band * BAND].reshape(len(rest), band, BAND).all(axis=2).any(axis=1)
+            good = ~earlier & (share >= PROMISING)
+            if good.any():
+                yield i, rest[good][np.argsort(-share[good], kind="stable")]
+
+
+def _to_verify(task: pd.DataFrame) -> pd.DataFrame:
+    """The rows that have anything to be compared with."""
+    task = task.sort_values([*BLOCK_KEY, "node"], ignore_index=True)
+    needed = np.zeros(len(task), bool)
+    for i, rest in _promising(task):
+        needed[i] = needed[rest] = True
+    return task[needed]
+
+
+def _links(least: float):
+    """Verified links between classes. Classes that a link has joined need no other."""
     def run(task: pd.DataFrame) -> pd.DataFrame:
-        task = task.sort_values(["bucket", "low", "high", "node"], ignore_index=True)
-        sign = np.frombuffer(b"".join(task["signature"]), "<u2").reshape(len(task), PLACES)
-        node, label, block = (task[c].to_numpy() for c in ("node", "label", "block"))
-        keys = task[["bucket", "low", "high"]].to_numpy()
-        cuts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1), [True]]))
-        found = []
-        for begin, end in zip(cuts[:-1], cuts[1:]):
-            band, across = int(task["band"][begin]), keys[begin, 1] != keys[begin, 2]
-            for i in range(begin, end - 1):
-                rest = np.arange(i + 1, end)
-                rest = rest[(label[rest] != label[i]) & ((block[rest] != block[i]) | (not across))]
-                same = sign[rest] == sign[i]
-                share = same.mean(axis=1)
-                # a pair belongs to the first band that it shares
-                fresh = ~same[:, :band * BAND].reshape(len(rest), band, BAND).all(axis=2).any(axis=1)
-                good = fresh & (share >= PROMISING)
-                rest, share = rest[good], share[good]
-                if best_only and len(rest):
-                    order = np.lexsort((-share, label[rest]))
-                    rest = rest[order][np.unique(label[rest][order], return_index=True)[1]]
-                found += [(int(node[i]), int(node[j])) for j in rest]
+        task = task.sort_values([*BLOCK_KEY, "node"], ignore_index=True)
+        node, label, sets, joined, found = task["node"], task["label"].tolist(), task["shingles"], {}, []
+
+        def top(x: int) -> int:
+            while x in joined:
+                x = joined[x]
+            return x
+
+        for i, rest in _promising(task):
+            for j in rest.tolist():
+                a, b = top(label[i]), top(label[j])
+                if a != b:
+                    common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                    if common >= least * (len(sets[i]) + len(sets[j]) - common):
+                        joined[max(a, b)] = min(a, b)
+                        found.append((node[i], node[j]))
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return run
 
 
-def across_classes(members: DataFrame, nodes: DataFrame, labels: DataFrame, best_only: bool) -> DataFrame:
-    """Promising pairs (a, b) within a bucket whose classes differ so far.
+def across_classes(members: DataFrame, nodes: DataFrame, labels: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that join classes whose texts meet in a bucket.
 
-    ``best_only`` keeps, for each text, only the most alike one of each other class.
+    Only buckets with several classes are read, in blocks of bounded size. Signatures tell
+    which members need their shingles; each task then returns at most one link for every
+    class that it joins to another.
     """
     now = kept_table(members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
     mixed = kept_table(now.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y"),
                                                  F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
                        .where("x <> y").select("bucket", "blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    rows = (now.join(if_small(mixed), "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-            .select("*", other).withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-            .select("bucket", "band", "node", "label", "block", "low", "high"))
-    rows = kept_table(rows)
-    tasks = max(1, -(-rows.count() // ROWS_PER_TASK))
-    return (rows.join(nodes.select("node", "signature"), "node")
-            .withColumn("task", F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(tasks)))
-            .groupBy("task").applyInPandas(_promising(best_only), "a long, b long").distinct())
+    rows = kept_table(now.join(if_small(mixed), "bucket")
+                      .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).select("*", other)
+                      .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                              "band", "node", "label", "block"))
+    schema = "bucket long, low int, high int, band int, node long, label long, block int, signature binary"
+    dealt = F.pmod(F.xxhash64(*BLOCK_KEY), F.lit(max(1, -(-rows.count() // ROWS_PER_TASK))))
+    needed = kept_table(rows.join(nodes.select("node", "signature"), "node").select(*[c.split()[0] for c in schema.split(", ")])
+                        .groupBy(dealt).applyInPandas(_to_verify, schema))
+    dealt = F.pmod(F.xxhash64(*BLOCK_KEY), F.lit(max(1, -(-needed.count() // (ROWS_PER_TASK // 10)))))
+    return needed.join(sets, "node").groupBy(dealt).applyInPandas(_links(least), "a long, b long")
 
 
 def near_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -207,11 +237,9 @@ def near_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
     links = kept_table(similar(members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
                                .distinct(), sets, least))
     labels = _labels(links)
-    for best_only in (True, False):
-        more = kept_table(similar(across_classes(members.drop("hub"), nodes, labels, best_only), sets, least))
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            labels = _labels(links)
+    more = kept_table(across_classes(members.drop("hub"), nodes, labels, sets, least))
+    if not more.isEmpty():
+        labels = _labels(links.unionByName(more))
     classes = kept_table(first.join(if_small(labels), "node", "left")
                          .select("print", "print2", F.coalesce("label", "node").alias("label")))
     told = kept_table(rows.select("doc_id", "print", "print2", "node", F.col("bands").isNull().alias("_empty"))
