@@ -42,7 +42,7 @@ def uniform(seed: int, *columns: str) -> Column:
 
 
 def running_sum(df: DataFrame, within: list[str], place: Column, value: Column, out: str,
-                rows_per_range: int = 100_000) -> DataFrame:
+                rows_per_range: int = 5_000) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the rows of the same group that come before a row.
 
     ``place`` is an evenly spread number in [0, 1) that orders the rows of a group. Each group
