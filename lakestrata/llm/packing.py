@@ -96,40 +96,33 @@ def _exchange(x: int, others: list[int], space: int, lengths: list[int]) -> tupl
 def improve(sequences: list[list[int]], lengths: list[int], room: int) -> list[list[int]]:
     """Empty sequences by moves and one-for-one or two-for-one exchanges.
 
-    Every step carries ids from the emptiest sequence to one at least as full, which raises
-    the sum of squared fills, so the search ends. It stops when no step is left or when no
-    packing could need fewer sequences.
+    Every step carries ids from a sequence to one at least as full, the emptiest giving first.
+    That raises the sum of squared fills, so the search ends: when no step is left, or when
+    no packing could need fewer sequences.
     """
     least = -(-sum(lengths) // room)
     fill = [sum(lengths[i] for i in s) for s in sequences]
-    partly = sorted((k for k in range(len(sequences)) if fill[k] < room), key=lambda k: (fill[k], k))
-    count = len(sequences)
-    while count > least and partly:
-        source, moved = partly[0], True
-        while moved and sequences[source]:
-            moved = False
+    partly = [k for k in range(len(sequences)) if fill[k] < room]
+
+    def step() -> bool:
+        for n, source in enumerate(partly):
             for x in sorted(sequences[source], key=lambda i: -lengths[i]):
-                for target in reversed(partly[1:]):
-                    space = room - fill[target]
-                    if not space or fill[target] < fill[source]:
-                        continue
-                    gain, back = _exchange(x, sequences[target], space, lengths)
+                for target in reversed(partly[n + 1:]):
+                    gain, back = _exchange(x, sequences[target], room - fill[target], lengths)
                     if gain:
-                        sequences[source].remove(x)
-                        for y in back:
-                            sequences[target].remove(y)
-                        sequences[source].extend(back)
-                        sequences[target].append(x)
+                        sequences[source] = [i for i in sequences[source] if i != x] + list(back)
+                        sequences[target] = [i for i in sequences[target] if i not in back] + [x]
                         fill[source] -= gain
                         fill[target] += gain
-                        moved = True
-                        break
-                if moved:
-                    break
-        if sequences[source]:
+                        return True
+        return False
+
+    count = sum(map(bool, sequences))
+    while count > least:
+        partly = sorted((k for k in partly if 0 < fill[k] < room), key=lambda k: (fill[k], k))
+        if not step():
             break
-        count -= 1
-        partly = sorted((k for k in partly[1:] if fill[k] < room), key=lambda k: (fill[k], k))
+        count = sum(map(bool, sequences))
     return [s for s in sequences if s]
 
 

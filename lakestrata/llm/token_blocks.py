@@ -54,6 +54,13 @@ def _bits(x: np.ndarray) -> np.ndarray:
     return np.frexp(x.astype(np.float64))[1].astype(np.uint8)
 
 
+def _exceptions(start: np.ndarray, width: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the payload holds the place and the value of each exception, block by block."""
+    number = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    at = np.repeat(start + width.astype(np.int64) * (BLOCK // 8), count)
+    return at + number, at + np.repeat(count, count) + 4 * number
+
+
 def _pack_slice(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     rows = ids.reshape(-1, BLOCK)
     least = rows.min(axis=1)
@@ -72,11 +79,10 @@ def _pack_slice(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
             bits = (rest[at][:, :, None] >> np.arange(w, dtype=np.uint32) & np.uint32(1)).astype(np.uint8)
             packed = np.packbits(bits.reshape(len(at), -1), axis=1, bitorder="little")
             payload[start[at][:, None] + np.arange(packed.shape[1])] = packed
-    for k in np.flatnonzero(count):
-        places = np.flatnonzero(_bits(rest[k]) > width[k])
-        at = start[k] + int(width[k]) * (BLOCK // 8)
-        payload[at:at + len(places)] = places
-        payload[at + len(places):at + 5 * len(places)] = rest[k, places].astype("<u4").view(np.uint8)
+    row, place = np.nonzero(_bits(rest) > width[:, None])
+    at, value = _exceptions(start, width, count)
+    payload[at] = place
+    payload[value[:, None] + np.arange(4)] = rest[row, place].astype("<u4").view(np.uint8).reshape(-1, 4)
     return start, least, width, count.astype(np.uint8), payload
 
 
@@ -106,10 +112,10 @@ def unpack(blocks: Blocks, first: int, last: int) -> np.ndarray:
             bits = np.zeros((len(at) * BLOCK, 32), np.uint8)
             bits[:, :w] = np.unpackbits(packed, axis=1, bitorder="little").reshape(-1, w)
             out[begin - low + at] = np.packbits(bits, axis=1, bitorder="little").view("<u4").reshape(-1, BLOCK)
-        for k in np.flatnonzero(blocks.exceptions[begin:end]):
-            n, at = int(blocks.exceptions[begin + k]), int(start[k]) + int(width[k]) * (BLOCK // 8)
-            places = blocks.payload[at:at + n]
-            out[begin - low + k, places] = blocks.payload[at + n:at + 5 * n].copy().view("<u4")
+        count = blocks.exceptions[begin:end].astype(np.int64)
+        at, value = _exceptions(start, width, count)
+        row = np.repeat(np.arange(begin - low, end - low), count)
+        out[row, blocks.payload[at]] = blocks.payload[value[:, None] + np.arange(4)].view("<u4")[:, 0]
         out[begin - low:end - low] += blocks.least[begin:end, None]
     return out.reshape(-1)[first - low * BLOCK:last - low * BLOCK]
 
