@@ -30,7 +30,7 @@ def group(name: str, children: list[Node]) -> Node:
     return Node(name, sum(c.weight for c in children), tuple(children))
 
 
-def cluster(shards: int, built_for: int = 40, racks: int = 2, per_rack: int = 4) -> Node:
+def cluster(shards: int, built_for: int, racks: int = 2, per_rack: int = 4) -> Node:
     """The tree of a cluster of equal shards.
 
     The first ``built_for`` shards fill regions of ``racks`` racks with ``per_rack`` shards.
@@ -67,15 +67,17 @@ def descend(tree: Node, key: str, seed: int = 5) -> Column:
     return out
 
 
-def assign(docs: DataFrame, shards: int = 40) -> DataFrame:
+def assign(docs: DataFrame, shards: int = 40, built_for: int | None = None) -> DataFrame:
     """Shard and place within the shard of every row of ``docs`` (doc_id, text).
 
     Returns doc_id, size (UTF-8 bytes of the text plus 16), text_crc32, shard, slot (gapless
     from 0 in each shard) and grown_shard (the shard if there were one more). The id alone
     decides, so repeated ids share a shard and null ids form one group. Null text is empty.
+    ``built_for`` is the number of shards that the cluster began with, by default all of them.
     """
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    tree, grown = cluster(shards), cluster(shards + 1)
+    built_for = built_for or shards
+    tree, grown = cluster(shards, built_for), cluster(shards + 1, built_for)
     rows = docs.select("doc_id", (F.octet_length(data) + 16).cast("long").alias("size"),
                        F.crc32(data).alias("text_crc32"))
     rows = kept_table(rows.select("*", descend(tree, "doc_id").cast("int").alias("shard"),
