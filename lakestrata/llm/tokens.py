@@ -1,8 +1,9 @@
 """Token ids of whole texts, from the public tokenizer files of the ``tokenizers`` library.
 
 A byte-pair tokenizer first splits a text by a pattern and then encodes each part by itself.
-Corpora repeat their words, so a text is cut where the pattern certainly splits it, and the
-ids of each distinct part are asked of the library once per Python worker.
+Corpora repeat their words, so a text is cut where the pattern certainly splits it. Arrow finds
+the distinct words of a group of texts, and the library encodes those that a Python worker
+has not met yet.
 """
 
 from __future__ import annotations
@@ -10,10 +11,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 _L = "A-Za-zÀ-ÖØ-öø-ɏ"
@@ -23,12 +25,12 @@ PART = re.compile(rf" ?(?:[{_L}]++(?=[\x00-\x7f]|\Z)|[0-9]++(?=[\x00-\x7f]|\Z)"
                   rf"|[!-&(-/:-@\[-`{{-~]++(?=[ \nA-Za-z0-9]|\Z))|\n(?=[!-~{_L}])"
                   r"|(?s:.)+?(?:(?<=[!-~])(?= [!-~])|\Z)")
 _LETTERS = re.compile(rf" ?[{_L}]+")
-#: Parts that are new in a group of texts are encoded together, with this between them.
-BETWEEN = "\n7\n"
+#: Parts that are new in a group of texts are encoded together, with this token between them.
+BETWEEN = " 7"
 #: Distinct strings of each kind that a worker remembers between groups, the earliest first.
 REMEMBERED = 500_000
-#: Texts whose new parts are encoded together.
-GROUP = 500
+#: Texts are encoded in groups of about so many characters.
+GROUP = 8_000_000
 
 
 class PartIds(dict):
@@ -39,8 +41,8 @@ class PartIds(dict):
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.words = WordIds(self)
-        self.digit, self.breaks = self._ids("7")[0], self._ids("\n")
+        self.words: dict[str, bytes | None] = {}
+        self.between = self._ids(BETWEEN)[0]
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
@@ -49,49 +51,45 @@ class PartIds(dict):
         self[part] = ids = self._ids(part).tobytes()
         return ids
 
-    def learn(self, texts: list[str]) -> None:
-        """Encode the new parts of these texts that consist of letters in a single call."""
+    def learn(self, words: list[str]) -> None:
+        """Find the ids of new words, each with the blank before it.
+
+        Parts of letters are encoded in a single call. A word that is empty or begins or ends
+        with white space has no ids of its own, as tokens don't begin with every blank there.
+        """
         for known in (self, self.words):
             for old in list(known)[REMEMBERED:]:
                 del known[old]
-        new = {w for w in set().union(*(t.split(" ") for t in texts)) if w not in self.words}
-        parts = list({p for w in new for p in PART.findall(" " + w) if p not in self and _LETTERS.fullmatch(p)})
+        new = {w: PART.findall(" " + w) if w and not (w[0].isspace() or w[-1].isspace()) else None
+               for w in words if w not in self.words}
+        parts = list({p for found in new.values() for p in found or () if p not in self and _LETTERS.fullmatch(p)})
         if parts:
             ids = self._ids(BETWEEN.join(parts))
-            ids = ids[~np.isin(ids, self.breaks)]
-            ends = np.append(np.flatnonzero(ids == self.digit), len(ids))
+            ends = np.append(np.flatnonzero(ids == self.between), len(ids))
             data, at = ids.tobytes(), 0
             for part, end in zip(parts, ends.tolist(), strict=True):
                 self[part] = data[4 * at:4 * end]
                 at = end + 1
+        for word, found in new.items():
+            self.words[word] = None if found is None else b"".join(map(self.__getitem__, found))
 
     def of(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, PART.findall(text)))
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text; equal to what the library returns for it."""
-        first, *rest = text.split(" ")
-        try:
-            return b"".join([self.of(first), *map(self.words.__getitem__, rest)])
-        except BlankRun:
-            return self.of(text)
-
-
-class BlankRun(Exception):
-    """A blank stands next to white space, where tokens don't begin with every blank."""
-
-
-class WordIds(dict):
-    """Ids of what stands between two single blanks, the first blank included."""
-
-    def __init__(self, parts: PartIds):
-        self.parts = parts
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
-            raise BlankRun
-        self[word] = ids = self.parts.of(" " + word)
-        return ids
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of whole texts; equal to what the library returns for them."""
+        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        found = split.flatten().dictionary_encode()
+        words, place, ends = found.dictionary.to_pylist(), found.indices.to_numpy(), split.offsets.to_pylist()
+        self.learn(words)
+        ids = [self.words[w] for w in words]
+        whole = np.array([x is None for x in ids], bool)
+        for text, begin, end in zip(texts, ends, ends[1:]):
+            rest = place[begin + 1:end]
+            if whole[rest].any():
+                yield self.of(text)
+            else:
+                yield b"".join([self.of(words[place[begin]]), *map(ids.__getitem__, rest.tolist())])
 
 
 @lru_cache(maxsize=2)
@@ -108,7 +106,18 @@ class SharedTokenizer:
     def encode(self, texts: Iterator[str | None], end_id: int) -> Iterator[np.ndarray]:
         """The ids of each text followed by ``end_id``; null is empty."""
         parts, end = part_ids(self.definition.value), np.array([end_id], "<u4").tobytes()
-        while group := [t or "" for t in islice(texts, GROUP)]:
-            parts.learn(group)
-            for text in group:
-                yield np.frombuffer(parts.encode(text) + end, "<u4")
+        for group in _groups(texts):
+            for ids in parts.encode(group):
+                yield np.frombuffer(ids + end, "<u4")
+
+
+def _groups(texts: Iterator[str | None]) -> Iterator[list[str]]:
+    group, size = [], 0
+    for text in texts:
+        group.append(text or "")
+        size += len(group[-1])
+        if size >= GROUP:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group

@@ -21,10 +21,9 @@ def test_ids_equal_the_library(file):
     r = random.Random(3)
     signs = [*"aé's \n.<1²_œΣ日-T\t#", "̸", " ", "  ", "ll", "<|endoftext|>"]
     texts = [t for t in ODD if t] + [prose(1, 500)] + ["".join(r.choices(signs, k=r.randint(1, 30))) for _ in range(3000)]
-    parts.learn(texts[::2])
-    for text in texts:
-        expected = parts.tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(parts.encode(text), "<u4").tolist() == expected
+    for group in (texts[::2], texts, [""], texts[5:6]):
+        for text, ids in zip(group, parts.encode(group), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == parts.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("top", [1, 2, 50_000, 2**32])
