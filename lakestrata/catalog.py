@@ -65,6 +65,10 @@ class Lake:
     def staging(self) -> str:
         return f"{self.root}/_staging/{uuid.uuid4().hex}"
 
+    def new_version(self) -> str:
+        """A fresh folder for the next version of a table that is replaced as a whole."""
+        return f"{self.root}/versions/{uuid.uuid4().hex}"
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.table(layer, name))
 

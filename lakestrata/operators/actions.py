@@ -4,19 +4,37 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from decimal import Context, Decimal, InvalidOperation
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, FractionalType, NumericType
+
+
+def _as_type(value: Any, target: DataType) -> Any:
+    """``value`` as a value of the numeric type ``target``; None if there is no equal one."""
+    try:
+        number = Decimal(str(value).strip())
+        if isinstance(target, FractionalType) and not isinstance(target, DecimalType):
+            return float(number)
+        scale = target.scale if isinstance(target, DecimalType) else 0
+        fitted = number.quantize(Decimal(1).scaleb(-scale), context=Context(prec=80))
+    except (InvalidOperation, ValueError):
+        return None
+    return str(fitted) if fitted == number else None
 
 
 def filter_equals(df: DataFrame, column: str, value: Any) -> DataFrame:
     """Rows whose ``column`` equals ``value``; NULL never matches.
 
-    The value is converted to the column's type (not the other way round), so the
-    predicate reaches the Parquet scan; a value that does not convert matches nothing.
+    A numeric column compares as a number, so '5', '5.0' and '5e0' are the same. The value is
+    converted to the column's type (not the other way round), so the predicate reaches the
+    Parquet scan; a value that has no equal in that type matches nothing.
     """
     target = df.schema[column].dataType
+    if isinstance(target, NumericType):
+        value = _as_type(value, target)
     return df.filter(F.col(column) == F.lit(value).try_cast(target))
 
 

@@ -34,22 +34,19 @@ def approx_price_quantiles(spark: SparkSession, source_dir: str, accuracy: int =
                     F.col("_q")[2].alias("p75")))
 
 
-def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, support: float = 0.005) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, share: float = 0.01) -> DataFrame:
     """Values holding at least ``share`` of the rows, with their counts.
 
-    One pass of Spark's frequent-items sketch (no shuffle of all keys) returns every
-    value above ``support`` - at most 1/support candidates, a bounded list - then one
-    filtered pass counts the candidates exactly, so no hitter is missed and no count
-    is off.
+    One pass of Spark's frequent-items sketch (no shuffle of all keys) returns every value
+    above half the share, a bounded list; then one filtered pass counts these exactly, so no
+    hitter is missed and no count is off. Shares too small for the sketch are counted directly.
     """
-    total = df.count()
-    candidates = df.stat.freqItems([column], support).first()[0]
-    candidates = [c for c in candidates if c is not None]
-    if not candidates:
-        return df.sparkSession.createDataFrame([], df.select(column).schema.add("sales_estimate", "bigint"))
-    counts = (df.where(F.col(column).isin(candidates)).groupBy(column)
-              .agg(F.count(F.lit(1)).alias("sales_estimate")))
-    return counts.where(F.col("sales_estimate") >= F.lit(share * total))
+    total, rows = df.count(), df.where(F.col(column).isNotNull())
+    if share / 2 >= 1e-4:
+        found = df.stat.freqItems([column], share / 2).first()[0]
+        rows = rows.where(F.col(column).isin([c for c in found if c is not None]))
+    return (rows.groupBy(column).agg(F.count(F.lit(1)).alias("sales_estimate"))
+            .where(F.col("sales_estimate") >= F.lit(share * total)))
 
 
 def approx_heavy_hitter_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,8 +57,10 @@ def approx_heavy_hitter_customers(spark: SparkSession, source_dir: str) -> DataF
 def stratified_sample_vendas(spark: SparkSession, source_dir: str, fraction: float = 0.01,
                              seed: int = 42) -> DataFrame:
     """Each sale kept independently with probability ``fraction``; every dealership is
-    sampled at that rate. The same seed over the same files gives the same sample."""
-    return read_source(spark, source_dir, "vendas").sample(withReplacement=False, fraction=fraction, seed=seed)
+    sampled at that rate. A row's draw depends on the seed, its file and its place there, so
+    the same seed over the same files gives the same sample however Spark splits them."""
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), 11) * F.lit(2.0**-53)
+    return read_source(spark, source_dir, "vendas").where(draw < fraction)
 
 
 def exact_medians(values: DataFrame, key: str, value: str) -> DataFrame:

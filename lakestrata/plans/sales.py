@@ -188,9 +188,9 @@ def upsert_sales(lake: Lake, batch: DataFrame, table: str = "vendas") -> DataFra
     ordering replace stored rows, new ids are inserted, losers change nothing; the
     same batch merged twice gives the same table."""
     from lakestrata.operators.versions import merge_latest
-    from lakestrata.sinks.tables import overwrite_staged
+    from lakestrata.sinks.tables import replace_table
 
     name = lake.table("silver", table)
     merged = merge_latest(lake.spark.table(name), batch.select(*VENDAS_COLUMNS), "id_vendas")
-    overwrite_staged(lake.spark, merged, name, lake.staging())
+    replace_table(lake.spark, merged, name, lake.new_version())
     return lake.spark.table(name)

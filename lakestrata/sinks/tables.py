@@ -34,25 +34,48 @@ def write_table(df: DataFrame, table: str, mode: str = "overwrite",
     writer.saveAsTable(table)
 
 
-def overwrite_staged(spark: SparkSession, df: DataFrame, table: str, staging: str,
-                     partition_by: Sequence[str] | str | None = None, path: str | None = None) -> None:
-    """Overwrite a table with a result that may read the same table.
+#: The version folder that this process last gave each table.
+_versions: dict[str, str] = {}
 
-    Spark refuses to overwrite a table it is reading, so the result is first written
-    to a staging folder of this run, then copied over the table, then the staging
-    folder is removed.
+
+def replace_table(spark: SparkSession, df: DataFrame, table: str, version: str) -> None:
+    """Replace the rows of an unpartitioned table with a result that may read the same table.
+
+    The result is written to the new folder ``version``, and only then does the catalog point
+    the table there, so a failed write leaves the old rows in place. The folder that an earlier
+    call of this process wrote for the table is removed; files from elsewhere stay.
     """
-    df.write.mode("overwrite").parquet(staging)
-    try:
-        write_table(spark.read.parquet(staging), table, "overwrite", partition_by, path)
-    finally:
-        paths.delete_tree(spark, staging)
+    df.select(*spark.table(table).columns).write.parquet(version)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+    spark.catalog.refreshTable(table)
+    if table in _versions:
+        paths.delete_tree(spark, _versions[table])
+    _versions[table] = version
 
 
 def _columns(schema: StructType) -> dict[str, str]:
     return {f.name.lower(): f.dataType.simpleString() for f in schema.fields}
 
 
+def check_types(df: DataFrame, table: str) -> None:
+    """Raise an error if a column of ``df`` has another type in the table."""
+    have = _columns(df.sparkSession.table(table).schema)
+    conflicts = [f"{name}: {have[name]} vs {kind}" for name, kind in _columns(df.schema).items()
+                 if have.get(name, kind) != kind]
+    if conflicts:
+        raise TypeError(f"column types conflict with {table}: {'; '.join(conflicts)}")
+
+
+def with_table_columns(df: DataFrame, table: str) -> DataFrame:
+    """``df`` with the columns that only the existing table has, as NULL."""
+    if not df.sparkSession.catalog.tableExists(table):
+        return df
+    check_types(df, table)
+    have = _columns(df.schema)
+    return df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name)
+                            for f in df.sparkSession.table(table).schema.fields if f.name.lower() not in have])
+
+
 def append_merge_schema(spark: SparkSession, df: DataFrame, table: str,
                         partition_by: Sequence[str] | str | None = None,
                         path: str | None = None) -> None:
@@ -65,13 +88,8 @@ def append_merge_schema(spark: SparkSession, df: DataFrame, table: str,
     if not spark.catalog.tableExists(table):
         write_table(df, table, "append", partition_by, path)
         return
-    existing = spark.table(table).schema
-    have = _columns(existing)
-    conflicts = [f"{f.name}: {have[f.name.lower()]} vs {f.dataType.simpleString()}"
-                 for f in df.schema.fields
-                 if f.name.lower() in have and have[f.name.lower()] != f.dataType.simpleString()]
-    if conflicts:
-        raise TypeError(f"column types conflict with {table}: {'; '.join(conflicts)}")
+    check_types(df, table)
+    have = _columns(spark.table(table).schema)
     new = [f for f in df.schema.fields if f.name.lower() not in have]
     if new:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)

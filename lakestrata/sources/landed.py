@@ -8,6 +8,8 @@ brought into that shape by ``lakestrata.sources.files``.
 from __future__ import annotations
 
 import csv
+import re
+import sys
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -16,8 +18,6 @@ from pyspark.sql import functions as F
 # Candidate field separators in tie-break order: \x01, tab, comma, semicolon, pipe.
 DELIMITERS = ["\x01", "\t", ",", ";", "|"]
 CSV_KINDS = ("csv", "tsv", "txt")
-VENDAS_ORDER = ["id_vendas", "id_veiculos", "id_concessionarias", "id_vendedores", "id_clientes",
-                "valor_pago", "data_venda", "data_inclusao", "data_atualizacao"]
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss[.SSSSSS][X]"
 
 
@@ -71,11 +71,15 @@ def detect_delimiters(lines: DataFrame) -> DataFrame:
     """
     l = csv_lines(lines).where(F.length("line") > 0)
     bare = _outside_quotes(F.col("line"))
-    counts = F.array(*[F.struct(F.lit(i).alias("i"),
-                                (F.length(bare) - F.length(F.replace(bare, F.lit(d), F.lit("")))).alias("n"))
-                       for i, d in enumerate(DELIMITERS)])
-    per = (l.select("folder", F.explode(counts).alias("c")).select("folder", "c.i", "c.n")
-           .where(F.col("n") > 0).groupBy("folder", "i", "n").agg(F.count(F.lit(1)).alias("lines"))
+    names = [f"n{i}" for i in range(len(DELIMITERS))]
+    bared = l.select("folder", bare.alias("bare"))
+    # lines with the same five counts are merged first, so only a small table is unpivoted
+    alike = (bared.select("folder", *[(F.length("bare") - F.length(F.replace("bare", F.lit(d), F.lit("")))).alias(n)
+                                      for d, n in zip(DELIMITERS, names)])
+             .groupBy("folder", *names).agg(F.count(F.lit(1)).alias("lines")))
+    counts = F.array(*[F.struct(F.lit(i).alias("i"), F.col(n).alias("n")) for i, n in enumerate(names)])
+    per = (alike.select("folder", "lines", F.explode(counts).alias("c")).select("folder", "lines", "c.i", "c.n")
+           .where(F.col("n") > 0).groupBy("folder", "i", "n").agg(F.sum("lines").alias("lines"))
            .groupBy("folder", "i").agg(F.max("lines").alias("score")))
     folders = l.select("folder").distinct()
     best = per.groupBy("folder").agg(F.min(F.struct((-F.col("score")).alias("neg"), F.col("i"))).alias("b"))
@@ -135,7 +139,7 @@ def detect_headers(lines: DataFrame, delimiters: DataFrame) -> DataFrame:
     values parse as numbers, else a timestamp column if 95% parse as timestamps. The
     first line is data when the file has a typed column and line 1 parses in every one.
     """
-    l = csv_lines(lines).join(F.broadcast(delimiters.select("folder", "delimiter")), "folder")
+    l = csv_lines(lines).join(delimiters.select("folder", "delimiter"), "folder")
     cells = l.select("path", "line_no", F.posexplode(split_line(F.col("line"), F.col("delimiter"))).alias("pos", "v"))
     body = (cells.where(F.col("line_no") > 1).groupBy("path", "pos")
             .agg(F.count("v").alias("filled"), F.count(F.when(is_number(F.col("v")), 1)).alias("nums"),
@@ -157,13 +161,18 @@ def detect_headers(lines: DataFrame, delimiters: DataFrame) -> DataFrame:
                     F.coalesce(F.col("typed_columns"), F.lit(0)).cast("int").alias("typed_columns")))
 
 
+#: Stands for a carriage return inside a line while it is parsed; no valid text holds it.
+_RETURN = "\udc0d"
+
+
 def _parse_file(pdf: pd.DataFrame) -> pd.DataFrame:
     """RFC 4180 records of one file, lines in order; quoted line breaks become '\\n'."""
     pdf = pdf.sort_values("line_no")
     delimiter = pdf["delimiter"].iat[0]
     skip_first = bool(pdf["has_header"].iat[0])
     numbers = pdf["line_no"].tolist()
-    reader = csv.reader((line + "\n" for line in pdf["line"]), delimiter=delimiter, quotechar='"',
+    csv.field_size_limit(sys.maxsize)
+    reader = csv.reader((re.sub("\r(?!$)", _RETURN, line) + "\n" for line in pdf["line"]), delimiter=delimiter, quotechar='"',
                         doublequote=True, strict=False)
     out_no, out_fields, consumed = [], [], 0
     for record in reader:
@@ -172,7 +181,7 @@ def _parse_file(pdf: pd.DataFrame) -> pd.DataFrame:
         if not record or (skip_first and start == numbers[0]):
             continue
         out_no.append(start)
-        out_fields.append([f if f != "" else None for f in record])
+        out_fields.append([f.replace(_RETURN, "\r") or None for f in record])
     return pd.DataFrame({"path": pdf["path"].iat[0], "line_no": pd.Series(out_no, dtype="int64"),
                          "fields": pd.Series(out_fields, dtype=object)})
 
@@ -183,7 +192,7 @@ def parse_records(lines: DataFrame, delimiters: DataFrame, headers: DataFrame) -
     A quoted field may span lines, so a file is parsed in line order by one task, the
     way Spark's own multi-line CSV reader treats a file; files are parsed in parallel.
     """
-    l = (csv_lines(lines).join(F.broadcast(delimiters.select("folder", "delimiter")), "folder")
+    l = (csv_lines(lines).join(delimiters.select("folder", "delimiter"), "folder")
          .join(headers.select("path", "has_header"), "path")
          .select("path", "line_no", "line", "delimiter", "has_header"))
     return l.groupBy("path").applyInPandas(_parse_file, "path string, line_no bigint, fields array<string>")
@@ -192,7 +201,7 @@ def parse_records(lines: DataFrame, delimiters: DataFrame, headers: DataFrame) -
 def header_names(lines: DataFrame, delimiters: DataFrame, headers: DataFrame) -> DataFrame:
     """(path, names) for files whose first line is a header, names split from line 1."""
     first = (csv_lines(lines).where(F.col("line_no") == 1)
-             .join(F.broadcast(delimiters.select("folder", "delimiter")), "folder")
+             .join(delimiters.select("folder", "delimiter"), "folder")
              .join(headers.where(F.col("has_header")).select("path"), "path"))
     return first.select("path", split_line(F.col("line"), F.col("delimiter")).alias("names"))
 

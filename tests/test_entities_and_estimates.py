@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakestrata.plans import approx, customers
@@ -93,14 +94,21 @@ def test_sample_is_reproducible_and_per_stratum_close(spark, medium):
     a = approx.stratified_sample_vendas(spark, medium).collect()
     b = approx.stratified_sample_vendas(spark, medium).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        assert sorted(map(tuple, approx.stratified_sample_vendas(spark, medium).collect())) == sorted(map(tuple, a))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
     counts = collections.Counter(r.id_concessionarias for r in read_source(spark, medium, "vendas").collect())
     kept = collections.Counter(r.id_concessionarias for r in a)
     for k, n in counts.items():
         assert abs(kept[k] - 0.01 * n) <= 4 * (0.01 * 0.99 * n) ** 0.5 + 1
 
 
-def test_price_model_beats_the_vehicle_mean(spark, medium):
-    rows = price_features(spark, medium)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_price_model_beats_the_vehicle_mean(spark, data_root, folder):
+    rows = price_features(spark, f"{data_root}/{folder}")
     held = F.col("id_vendas") % 5 == 0
     train, test = rows.where(~held), rows.where(held)
     scored = train_and_score(train, test)
@@ -109,4 +117,4 @@ def test_price_model_beats_the_vehicle_mean(spark, medium):
     base = (test.join(means, "id_veiculos", "left")
             .agg(F.avg(F.abs(F.col("label") - F.coalesce("m", F.lit(overall))))).first()[0])
     model = scored.agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
-    assert model <= base
+    assert model < base
