@@ -22,11 +22,11 @@ TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss[.SSSSSS][X]"
 
 
 def folder_of(path: Column) -> Column:
-    return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
+    return F.substring(path, F.lit(1), F.length(path) - F.length(name_of(path)) - 1)
 
 
 def name_of(path: Column) -> Column:
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    return F.substring_index(path, "/", -1)
 
 
 def kind_of(path: Column) -> Column:
@@ -34,7 +34,7 @@ def kind_of(path: Column) -> Column:
     NULL for hidden files (name starting with '_' or '.')."""
     name = name_of(path)
     bare = F.regexp_replace(F.lower(name), r"\.gz$", "")
-    ext = F.regexp_extract(bare, r"\.([^.]*)$", 1)
+    ext = F.when(bare.contains("."), F.substring_index(bare, ".", -1)).otherwise("")
     kind = F.when(ext.isin(*CSV_KINDS), F.lit("csv")).otherwise(ext)
     return F.when(name.rlike(r"^[_.]"), F.lit(None).cast("string")).otherwise(kind)
 
