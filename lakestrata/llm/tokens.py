@@ -30,7 +30,7 @@ BETWEEN = " 7"
 #: Distinct strings of each kind that a worker remembers between groups, the earliest first.
 REMEMBERED = 500_000
 #: Texts are encoded in groups of about so many characters.
-GROUP = 8_000_000
+GROUP = 4_000_000
 
 
 class PartIds(dict):
@@ -80,7 +80,8 @@ class PartIds(dict):
         """The ids of whole texts; equal to what the library returns for them."""
         split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
         found = split.flatten().dictionary_encode()
-        words, place, ends = found.dictionary.to_pylist(), found.indices.to_numpy(), split.offsets.to_pylist()
+        words = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        place, ends = found.indices.to_numpy(), split.offsets.to_pylist()
         self.learn(words)
         ids = [self.words[w] for w in words]
         whole = np.array([x is None for x in ids], bool)
