@@ -1,10 +1,14 @@
 """Near-duplicate texts by ProbMinHash, banding and verification.
 
-A text is the set of its five-word shingles, each weighted by how often it occurs. Every
-shingle sends a Poisson process of arrivals to the places of a signature, at a rate that is
-its weight; each place keeps the earliest. Two signatures then agree in a place with the
-probability Jaccard similarity of the weighted sets. A process ends early, as soon as its next
-arrival would be later than all places of its text.
+A text is the set of its five-word shingles. Every shingle sends a Poisson process of arrivals
+to the places of a signature, at a rate that is its weight; each place keeps the earliest. Two
+signatures then agree in a place with the probability Jaccard similarity of the weighted sets.
+A process ends early, as soon as its next arrival would be later than all places of its text.
+
+A text has two signatures. In the first all shingles weigh the same, so it estimates the plain
+Jaccard similarity that links are verified by, however often a text repeats a passage. In the
+second they weigh more the more often they occur; its bands give texts with the same emphasis
+another chance to meet.
 """
 
 from __future__ import annotations
@@ -22,10 +26,10 @@ from lakestrata.llm.words import Words, mix, windows, words
 from lakestrata.operators.components import linked_components
 
 SHINGLE = 5
-#: Similar texts (0.8) share none of the 24 bands of 5 places once in 14,000 pairs.
+#: Similar texts (0.8) share none of the first signature's 24 bands of 5 places once in 14,000 pairs.
 PLACES, BAND = 120, 5
-#: Pairs whose signatures agree in fewer places are not verified: a similarity of 0.8 falls
-#: this low once in 50,000 pairs.
+#: Pairs whose first signatures agree in fewer places are not verified: a similarity of 0.8
+#: falls this low once in 50,000 pairs.
 PROMISING = 0.65
 #: Members of a bucket that are compared at once; larger buckets are cut into blocks.
 BLOCK = 1500
@@ -87,14 +91,16 @@ def _sequence_hashes(group: Words) -> list[np.ndarray]:
 
 
 def sketch(docs: DataFrame) -> DataFrame:
-    """doc_id, the text's two hashes, its signature (16 bits a place) and the keys of its bands."""
+    """doc_id, the text's two hashes, its two signatures in a row (16 bits a place) and the keys
+    of their bands."""
     def run(batch: pa.RecordBatch) -> pa.Table:
         out = []
         for group in words(batch.column(1)):
             n = group.last - group.first
             text, elements, times = shingles(group)
-            found = signatures(text, elements, 1 + np.log(times), n)
-            band = found.reshape(n, -1, BAND) + np.arange(PLACES, dtype=np.uint64).reshape(-1, BAND)
+            found = np.hstack([signatures(text, elements, np.ones(len(elements)), n),
+                               signatures(text, mix(elements), 1 + np.log(times), n)])
+            band = found.reshape(n, -1, BAND) + np.arange(2 * PLACES, dtype=np.uint64).reshape(-1, BAND)
             keys = mix(np.bitwise_xor.reduce(mix(band), axis=2)).view(np.int64)
             empty = np.diff(group.text) == 0
             bands = pa.array([None if e else k for e, k in zip(empty, keys)], pa.list_(pa.int64()))
@@ -139,8 +145,8 @@ def similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
 
 def _promising(task: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
     """Rows of one task to compare: a row, and those after it in its block whose class differs
-    and whose signature is alike, the most alike first. A pair belongs to its first shared band."""
-    sign = np.frombuffer(b"".join(task["signature"]), "<u2").reshape(len(task), PLACES)
+    and whose first signature is alike, the most alike first. A pair belongs to its first shared band."""
+    sign = np.frombuffer(b"".join(task["signature"]), "<u2").reshape(len(task), 2 * PLACES)
     label, block, keys = task["label"].to_numpy(), task["block"].to_numpy(), task[BLOCK_KEY].to_numpy()
     cuts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1), [True]]))
     for begin, end in zip(cuts[:-1], cuts[1:]):
@@ -149,7 +155,7 @@ def _promising(task: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
             rest = np.arange(i + 1, end)
             rest = rest[(label[rest] != label[i]) & ((block[rest] != block[i]) | (not across))]
             same = sign[rest] == sign[i]
-            share = same.mean(axis=1)
+            share = same[:, :PLACES].mean(axis=1)
             earlier = same[:, :band * BAND].reshape(len(rest), band, BAND).all(axis=2).any(axis=1)
             good = ~earlier & (share >= PROMISING)
             if good.any():

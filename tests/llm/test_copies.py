@@ -60,14 +60,7 @@ def _changed(text, seed, edits):
     return " ".join(words)
 
 
-def test_near_copies_match_brute_force(spark):
-    """A family of mutual near copies, a chain, pairs about the limit and a shared passage."""
-    texts = [_changed(prose(1, 300), s, 3) for s in range(40)]
-    chain = prose(2, 200).split()
-    texts += [" ".join(chain[i * 9:] + prose(3, i * 9).split()) for i in range(8)]
-    texts += [_changed(prose(4 + s % 10, 150), s, s // 10) for s in range(60)]
-    texts += [prose(90, 120) + " " + prose(100 + s, 60) for s in range(30)]
-    texts += [*ODD, *ODD]
+def _compare_with_brute_force(spark, texts):
     parent = list(range(len(texts)))
 
     def find(x):
@@ -89,6 +82,26 @@ def test_near_copies_match_brute_force(spark):
     assert found == expected
 
 
+def test_near_copies_match_brute_force(spark):
+    """A family of mutual near copies, a chain, pairs about the limit and a shared passage."""
+    texts = [_changed(prose(1, 300), s, 3) for s in range(40)]
+    chain = prose(2, 200).split()
+    texts += [" ".join(chain[i * 9:] + prose(3, i * 9).split()) for i in range(8)]
+    texts += [_changed(prose(4 + s % 10, 150), s, s // 10) for s in range(60)]
+    texts += [prose(90, 120) + " " + prose(100 + s, 60) for s in range(30)]
+    texts += [*ODD, *ODD]
+    _compare_with_brute_force(spark, texts)
+
+
+def test_texts_that_repeat_a_passage_are_near_copies(spark):
+    """Pairs of similarity 0.83, of which one text repeats what the other lacks up to 100 times."""
+    texts = []
+    for s in range(30):
+        shared = prose(1000 + s, 504)
+        texts += [shared, " ".join([shared, *[prose(2000 + s, 100)] * (5, 20, 100)[s % 3]])]
+    _compare_with_brute_force(spark, texts)
+
+
 def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK", 7)
     test_near_copies_match_brute_force(spark)
