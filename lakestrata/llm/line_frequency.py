@@ -77,25 +77,15 @@ def _repeat_words(group: Words) -> np.ndarray:
     return _per_text(covered[:len(group.hashes)], group.text)
 
 
-def _settings(text: np.ndarray, lines: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """For each line, the least hash among the other lines of its text, or 0 without any.
-
-    Copies and near copies of a document show a line in the same setting, unrelated
-    documents in different ones.
-    """
-    out = np.zeros(len(lines), np.uint64)
-    for low, high in zip(at[:-1], at[1:]):
-        if high - low > 1:
-            own = lines[low:high]
-            distinct = np.unique(own)
-            if len(distinct) > 1:
-                out[low:high] = np.where(own == distinct[0], distinct[1], distinct[0])
-    return out
+def _contents(lines: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """For each text, a hash of all its lines in their order."""
+    place = np.arange(len(lines)) - np.repeat(at[:-1], np.diff(at))
+    return _per_text(mix(lines + (place.astype(np.uint64) + np.uint64(1)) * STEP).view(np.int64), at)
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Counts of every text and its lines: doc_id, host, ``COUNTS`` and the parallel arrays
-    lines, line_words and settings. Null texts have no words."""
+    """Counts of every text and its lines: doc_id, host, ``COUNTS``, content (a hash of the whole
+    text) and the parallel arrays lines and line_words. Null texts have no words."""
     def run(batch: pa.RecordBatch) -> pa.Table:
         out = []
         for group in words(batch.column(2)):
@@ -104,20 +94,20 @@ def measure(docs: DataFrame) -> DataFrame:
             visible = ~BLANK[group.data] & (group.data & 0xC0 != 0x80)  # first bytes of characters
             counts = [np.diff(group.text), _per_text(visible, group.text_at),
                       _per_text(SYMBOLS[group.data], group.text_at), _duplicates(text, written, n),
-                      _repeat_words(group)]
+                      _repeat_words(group), _contents(normal, at)]
             lists = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(x.astype(np.int64)))
-                     for x in (normal.view(np.int64), count, _settings(text, normal, at).view(np.int64))]
+                     for x in (normal.view(np.int64), count)]
             own = slice(group.first, group.last)
             out.append(pa.RecordBatch.from_arrays(
                 [batch.column(i)[own] for i in (0, 1)] + [pa.array(c.astype(np.int64)) for c in counts] + lists,
-                ["doc_id", "host", *COUNTS, "lines", "line_words", "settings"]))
+                ["doc_id", "host", *COUNTS, "content", "lines", "line_words"]))
         return pa.Table.from_batches(out)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     host = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))  # null is a host too
     return by_batch(docs.select("doc_id", host.alias("host"), "text"), run, ", ".join(
-        [f"doc_id {kind}", "host string", *[f"{c} long" for c in COUNTS],
-         *[f"{c} array<long>" for c in ("lines", "line_words", "settings")]]))
+        [f"doc_id {kind}", "host string", *[f"{c} long" for c in (*COUNTS, "content")],
+         *[f"{c} array<long>" for c in ("lines", "line_words")]]))
 
 
 def judge(docs: DataFrame, least: int = 20, share: float = 0.002, remains: float = 0.3) -> DataFrame:
@@ -125,16 +115,16 @@ def judge(docs: DataFrame, least: int = 20, share: float = 0.002, remains: float
 
     ``base_failed``: fewer than 50 words, or over half of the words in three-word windows that
     repeat within the text. Further, a line is boilerplate when over ``least`` documents and
-    over ``share`` of all documents of its source carry it; copies of one document, in which
-    the line has the same setting, count once. A document is rejected when fewer than
+    over ``share`` of all documents of its source carry it; documents with the same words in
+    the same lines count once. A document is rejected when fewer than
     ``remains`` of its words are left without boilerplate. Returns doc_id, ``COUNTS``,
     base_failed, kept and boilerplate_words.
     """
     rows = kept_table(measure(docs).withColumn("_row", F.monotonically_increasing_id()))
-    lines = rows.select("_row", "host", F.explode(F.arrays_zip("lines", "line_words", "settings")).alias("x")).select(
-        "_row", "host", F.col("x.lines").alias("line"), F.col("x.line_words").alias("words"), F.col("x.settings").alias("setting"))
+    lines = rows.select("_row", "host", "content", F.explode(F.arrays_zip("lines", "line_words")).alias("x")).select(
+        "_row", "host", "content", F.col("x.lines").alias("line"), F.col("x.line_words").alias("words"))
     limits = kept_table(rows.groupBy("host").agg(F.greatest(F.lit(least), F.count(F.lit(1)) * share).alias("limit")))
-    common = (lines.select("host", "line", "setting").distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
+    common = (lines.select("host", "line", "content").distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
               .where(F.col("n") > least).join(if_small(limits), "host").where("n > limit").select("host", "line"))
     removed = (lines.join(if_small(kept_table(common)), ["host", "line"]).groupBy("_row")
                .agg(F.sum("words").alias("boilerplate_words")))

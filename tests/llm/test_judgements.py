@@ -27,6 +27,16 @@ def test_quality_counts_and_boilerplate(spark):
     assert all(rows[i].kept for i in range(len(texts) - 30, len(texts)))
 
 
+def test_lines_that_stand_together_are_boilerplate(spark):
+    """Thirty pages share ten lines; forty copies of one document are no boilerplate."""
+    shared = "\n".join(prose(3000 + k, 12) for k in range(10))
+    pages = [f"{shared}\n" + "\n".join(prose(4000 + 3 * i + k, 8) for k in range(3)) for i in range(30)]
+    copied = "\n".join(prose(5000 + k, 20) for k in range(6))
+    rows = {r.doc_id: r for r in line_frequency.judge(documents(spark, pages + [copied] * 40)).collect()}
+    assert all(rows[i].boilerplate_words == 120 and not rows[i].kept for i in range(30))
+    assert all(rows[i].boilerplate_words == 0 and rows[i].kept for i in range(30, 70))
+
+
 def test_languages_are_told_apart(spark):
     make = lambda seed, parts: " ".join("".join(random.Random(seed * 999 + k).choices(parts, k=3)) for k in range(80))
     parts = {"aa": ["ka", "to", "mi"], "bb": ["sch", "ung", "ei"]}
