@@ -113,10 +113,15 @@ def exact_groups(docs: DataFrame, fields: tuple[tuple[int, int], ...] = FIELDS)
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns, one row for each doc_id."""
-    kept = kept_table(exact_groups(docs).where("kept").groupBy(F.col("doc_id").alias("_id"))
-                      .agg(F.count(F.lit(1)).alias("_rows")))
-    found = docs.join(if_small(kept), F.col("doc_id").eqNullSafe(F.col("_id")))
+    """The documents that stay, with all their columns, one row for each group of equal texts.
+
+    A document goes by its doc_id and a hash of its text, since ids may be null or repeated.
+    """
+    text = F.coalesce("text", F.lit(""))
+    name = F.struct("doc_id", F.xxhash64(text).alias("hash"), F.xxhash64(F.lit(1), text).alias("hash2"))
+    kept = kept_table(exact_groups(docs.select(name.alias("doc_id"), "text")).where("kept")
+                      .groupBy(F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("_rows")))
+    found = docs.withColumn("_name", name).join(if_small(kept), F.col("_name").eqNullSafe(F.col("_id")))
     if not kept.where("_rows > 1").isEmpty():
-        found = found.dropDuplicates(["doc_id"])
-    return found.drop("_id", "_rows")
+        found = found.dropDuplicates(["_name"])
+    return found.drop("_name", "_id", "_rows")

@@ -48,6 +48,13 @@ def test_repeated_rows_and_empty_tables(spark):
     assert near_copies.near_groups(nameless).count() == fingerprints.exact_groups(nameless).count() == 4
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    rows = [(None, "a"), (None, "A"), (None, "b"), (None, None), (5, "c"), (5, "d"), (9, "D"), (5, "e"), (5, "e"), (5, "E")]
+    kept = fingerprints.without_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(_lower(r.text) for r in kept) == ["", "a", "b", "c", "d", "e"]
+    assert (9, "D") in kept
+
+
 def _shingles(text):
     words = (text or "").split()
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
