@@ -24,6 +24,9 @@ TEXTS_PER_LANGUAGE = 400
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 #: Characters that count as independent evidence for a text's score and rejection.
 EVIDENCE = 400
+#: Share of a language's calibrating texts whose excess is taken as normal; the others may be
+#: mislabelled.
+NORMAL = 0.9
 _SLICE = 1 << 20
 
 
@@ -32,8 +35,8 @@ class Model(NamedTuple):
     grams: list[np.ndarray]  # sorted hashes, one array for each order from 1
     scores: list[np.ndarray]  # log probability of each n-gram's last character, per language
     unseen: list[np.ndarray]  # log weight that passes from a history to the shorter one
-    usual: np.ndarray  # mean cross-entropy of each language's own texts
-    limit: float  # rejection: excess over the usual value, times the root of the length
+    usual: np.ndarray  # median cross-entropy of each language's own texts
+    limit: np.ndarray  # rejection per language: excess over the usual value, times the root of the length
 
 
 @lru_cache(maxsize=1)
@@ -91,7 +94,12 @@ def _counts(texts: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def train(texts: dict[str, list[str]]) -> Model:
-    """Fit a model on texts by language; a fifth of them calibrates the rejection."""
+    """Fit a model on texts by language; a fifth of them calibrates the rejection.
+
+    A text is rejected when it is a nat a character worse than usual (more, if it is short),
+    beyond twice what is normal for its language. Medians and quantiles keep a few wrong
+    labels from moving this limit.
+    """
     languages = sorted(texts)
     symbols = {k: [s for t in texts[k] if len(s := letters(t)) > 1] for k in languages}
     languages = [k for k in languages if symbols[k]]
@@ -123,12 +131,13 @@ def train(texts: dict[str, list[str]]) -> Model:
         histories, passed = unseen[n]
         order = np.argsort(hashed(histories))
         unseen[n] = hashed(histories)[order], passed[order].astype(np.float32)
-    model = Model(languages, tables, scores, unseen, np.zeros(len(languages)), np.inf)
+    model = Model(languages, tables, scores, unseen, np.zeros(len(languages)), np.full(len(languages), np.inf))
     tests = [[(len(s) - 1, cross_entropy(model, s)[j]) for s in symbols[k][:max(1, len(symbols[k]) // 5)]]
              for j, k in enumerate(languages)]
-    usual = np.array([np.average([h for _, h in t], weights=[n for n, _ in t]) for t in tests])
-    excess = max((h - usual[j]) * min(n, EVIDENCE) ** 0.5 for j, t in enumerate(tests) for n, h in t)
-    return model._replace(usual=usual, limit=2 * max(excess, 1.0) + 5)
+    usual = np.array([np.median([h for _, h in t]) for t in tests])
+    excess = [np.quantile([(h - usual[j]) * min(n, EVIDENCE) ** 0.5 for n, h in t], NORMAL, method="lower")
+              for j, t in enumerate(tests)]
+    return model._replace(usual=usual, limit=2 * np.maximum(excess, 0) + EVIDENCE**0.5)
 
 
 def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -200,7 +209,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 continue
             found, n = cross_entropy(model, symbols), min(len(symbols) - 1, EVIDENCE)
             best = int(found.argmin())
-            odd = (found[best] - model.usual[best]) * n ** 0.5 > model.limit
+            odd = (found[best] - model.usual[best]) * n ** 0.5 > model.limit[best]
             rows.append((model.languages[best], float(1 / np.exp((found[best] - found) * n).sum()), bool(odd)))
         return pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows))],
                                           ["doc_id", "lang_pred", "score", "rejected"])

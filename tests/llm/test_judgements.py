@@ -7,6 +7,8 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+
 from lakestrata.llm import language_id, line_frequency, mixture, personal_data, shards, url_rules
 from tests.llm.rows import ODD, documents, prose
 
@@ -50,6 +52,23 @@ def test_languages_are_told_apart(spark):
     assert all(0 <= r.score <= 1 for r in rows.values())
 
 
+def test_wrong_labels_do_not_switch_rejection_off():
+    make = lambda seed, parts: " ".join("".join(random.Random(seed * 999 + k).choices(parts, k=3)) for k in range(80))
+    parts = {"aa": ["ka", "to", "mi"], "bb": ["sch", "ung", "ei"]}
+    texts = {k: [make(i, p) for i in range(200)] for k, p in parts.items()}
+    foreign = [make(i, ["qx", "zw", "vy"]) for i in range(4)]
+    texts["bb"][:4] = [*foreign[:3], foreign[3] * 100]  # labelled wrongly on purpose
+    model = language_id.train(texts)
+
+    def rejected(text):
+        found = language_id.cross_entropy(model, language_id.letters(text))
+        best = found.argmin()
+        return (found[best] - model.usual[best]) * language_id.EVIDENCE**0.5 > np.max(model.limit)
+
+    assert all(rejected(make(i, ["qx", "zw", "vy"])) for i in range(50, 60))
+    assert not any(rejected(make(i, p)) for i in range(500, 510) for p in parts.values())
+
+
 def test_model_adds_spans_and_keeps_those_of_the_patterns(spark):
     r = random.Random(4)  # all addresses and numbers are random
     digits = lambda n: "".join(r.choices("0123456789", k=n))
