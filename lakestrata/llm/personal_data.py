@@ -199,18 +199,19 @@ def _gradients(model: Model, x: np.ndarray, y: np.ndarray) -> tuple[float, Model
 def windows(text: str) -> list[int]:
     """Where windows start so that each digit and at-sign lies well inside one.
 
-    A span of any kind holds such a character. Elsewhere only the label "outside" is
-    possible, so those stretches need no window.
+    A span of any kind holds such a character. Each block of 32 characters that has one is read
+    together with the block before it and with the block after it. Elsewhere only the label
+    "outside" is possible, so those stretches need no window.
     """
-    out: list[int] = []
+    out: set[int] = set()
     found = _TRIGGER.search(text)
     while found:
-        out.append(max(0, found.start() // STRIDE * STRIDE - STRIDE))
-        nxt = out[-1] + STRIDE
-        if nxt + STRIDE <= len(text) and _TRIGGER.search(text, nxt, nxt + WINDOW):
-            out.append(nxt)
-        found = _TRIGGER.search(text, out[-1] + STRIDE * 2)
-    return sorted(set(out))
+        block = found.start() // STRIDE * STRIDE
+        out.add(max(0, block - STRIDE))
+        if block + STRIDE < len(text):
+            out.add(block)
+        found = _TRIGGER.search(text, block + STRIDE)
+    return sorted(out)
 
 
 def _window_symbols(text: str, starts: list[int]) -> np.ndarray:
@@ -282,7 +283,7 @@ def model_spans(model: Model, texts: list[str]) -> list[list[Span]]:
     """Spans that the model finds in each text.
 
     A span that touches the edge of its window is left to the neighbouring window, unless the
-    text ends there or the span is longer than the overlap.
+    text ends there or the span is as long as the overlap.
     """
     starts = [windows(t) for t in texts]
     out: list[dict[Span, float]] = [{} for _ in texts]
@@ -303,7 +304,7 @@ def model_spans(model: Model, texts: list[str]) -> list[list[Span]]:
                 while t < size and own[t] == 2 + 2 * kind:
                     t += 1
                 cut = begin == 0 and a > 0 or t == WINDOW and a + t < len(texts[i])
-                if t - begin >= 7 and (not cut or t - begin > WINDOW - STRIDE):
+                if t - begin >= 7 and (not cut or t - begin >= WINDOW - STRIDE):
                     span = (a + begin, a + t, KINDS[kind])
                     out[i][span] = max(out[i].get(span, 0.0), float(gains[begin:t, k].sum()))
     return [reconcile({s: g for s, g in found.items() if g > 0}) for found in out]

@@ -69,6 +69,20 @@ def test_wrong_labels_do_not_switch_rejection_off():
     assert not any(rejected(make(i, p)) for i in range(500, 510) for p in parts.values())
 
 
+def test_spans_are_found_at_every_offset(monkeypatch):
+    """With a model that marks all but blanks, only the choice of windows can lose a span."""
+    def decode(model, x):
+        full = x > 1
+        first = full & ~np.vstack([np.zeros((1, x.shape[1]), bool), full[:-1]])
+        return np.where(full, 2 - first, 0), full.astype(float)
+
+    monkeypatch.setattr(personal_data, "decode", decode)
+    for span in ("a@bcdefghijklmn", "abcdefghijklm@n", "4" * 20, "a" * 15 + "@" + "b" * 16):  # made up
+        for offset in range(42, 180):
+            text = (" " * 40 + "7").ljust(offset) + span + " " * 70
+            assert personal_data.model_spans(None, [text]) == [[(offset, offset + len(span), "email")]]
+
+
 def test_model_adds_spans_and_keeps_those_of_the_patterns(spark):
     r = random.Random(4)  # all addresses and numbers are random
     digits = lambda n: "".join(r.choices("0123456789", k=n))
