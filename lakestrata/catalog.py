@@ -65,12 +65,12 @@ class Lake:
     def staging(self) -> str:
         return f"{self.root}/_staging/{uuid.uuid4().hex}"
 
-    def new_version(self) -> str:
-        """A fresh folder for the next version of a table that is replaced as a whole."""
-        return f"{self.root}/versions/{uuid.uuid4().hex}"
+    def journal(self, layer: str, name: str) -> str:
+        """Where new rows of a table wait until they are in the table."""
+        return f"{self.root}/_journals/{self.database(layer)}/{check_identifier(name)}"
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.table(layer, name))
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(check_identifier(name), self.database(layer))
+        return self.spark.catalog.tableExists(f"{self.database(layer)}.{check_identifier(name)}")

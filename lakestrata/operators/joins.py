@@ -17,6 +17,13 @@ _JOIN_TYPES = {
 }
 
 
+def join_kind(how: str) -> str:
+    """Spark's name of a join type; an unknown one is an error."""
+    if how.lower() not in _JOIN_TYPES:
+        raise ValueError(f"unknown join type {how!r}")
+    return _JOIN_TYPES[how.lower()]
+
+
 def join_tables(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
                 suffix: str = "_b") -> DataFrame:
     """Join on equal values of ``keys`` (NULL never matches).
@@ -26,10 +33,7 @@ def join_tables(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     from both sides, as SQL ``USING`` does, so right-only rows keep their key. Semi and
     anti joins return left columns only; ``cross`` keeps the key condition.
     """
-    kind = _JOIN_TYPES.get(how.lower())
-    if kind is None:
-        raise ValueError(f"unknown join type {how!r}")
-    keys = list(keys)
+    kind, keys = join_kind(how), list(keys)
     if kind in ("left_semi", "left_anti"):
         joined = left.join(right.select(*keys), on=keys, how=kind)
         return joined.select(*[F.col(f"`{c}`") for c in left.columns])

@@ -367,3 +367,32 @@ SELECT i.id_concessionarias,
 FROM ids i LEFT JOIN f ON i.id_concessionarias = f.id_concessionarias
 LEFT JOIN r ON i.id_concessionarias = r.id_concessionarias
 """
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of the customers who first bought in some month that buy again each later month.
+
+    One aggregation reduces a customer's purchases to the set of months with one, so the size of
+    what follows depends on customers and months alone.
+    """
+    day = utc_date(F.col("data_venda"))
+    months = (read_source(spark, source_dir, "vendas").where("id_clientes IS NOT NULL AND data_venda IS NOT NULL")
+              .groupBy("id_clientes").agg(F.collect_set(F.year(day) * 12 + F.month(day) - 1).alias("months")))
+    first = F.array_min("months")
+    active = (months.select(first.alias("first"), F.explode(F.transform("months", lambda m: m - first)).alias("months_since"))
+              .groupBy("first", "months_since").agg(F.count(F.lit(1)).alias("active")))
+    customers = F.max(F.when(F.col("months_since") == 0, F.col("active"))).over(Window.partitionBy("first"))
+    return (active.withColumn("customers", customers)
+            .select(F.make_date(F.floor(F.col("first") / 12).cast("int"), F.col("first") % 12 + 1, F.lit(1)).alias("cohort"),
+                    "months_since", "customers", "active", (F.col("active") / F.col("customers")).alias("retention")))
+
+
+COHORT_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT id_clientes, date_trunc('month', data_venda)::DATE AS month FROM vendas
+           WHERE id_clientes IS NOT NULL AND data_venda IS NOT NULL),
+f AS (SELECT id_clientes, MIN(month) AS cohort FROM m GROUP BY 1),
+n AS (SELECT cohort, COUNT(*) AS customers FROM f GROUP BY 1)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, customers, COUNT(*) AS active,
+       COUNT(*) / customers AS retention
+FROM m JOIN f USING (id_clientes) JOIN n USING (cohort) GROUP BY cohort, month, customers
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakestrata.catalog import Lake
 from lakestrata.functions import taxid
 from lakestrata.functions.text import collapse_blanks, normalise_key, only_digits
+from lakestrata.operators.asof import join_as_of
 from lakestrata.operators.components import connected_components
 from lakestrata.operators.versions import history, latest_version
 from lakestrata.plans.dimensions import current_sql
@@ -145,3 +146,20 @@ def encrypted_customers(spark: SparkSession, source_dir: str, key: bytes | None
                                      F.col(tok).isNull() & F.col(src).isNull())
     return enc.select(*CLIENTES_COLUMNS, ok("cpf_cnpj", "_p_cpf").alias("cpf_cnpj_plain_ok"),
                       ok("cliente", "_p_cli").alias("cliente_plain_ok"))
+
+
+def sales_with_customer_at_sale_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sale with the customer's details as they were when it happened."""
+    sales = read_source(spark, source_dir, "vendas").select("id_vendas", "id_clientes", "data_venda", "valor_pago")
+    versions = history(read_source(spark, source_dir, "clientes"), "id_clientes", TRACKED).select(
+        "id_clientes", "valid_from", "cpf_cnpj", F.col("cliente").alias("nome_cliente"), "endereco",
+        F.col("id_concessionarias").alias("id_concessionarias_cliente"))
+    return join_as_of(sales, versions, "id_clientes", "data_venda", "valid_from")
+
+
+CUSTOMER_AT_SALE_TIME_SQL = f"""
+SELECT v.id_vendas, v.id_clientes, v.data_venda, v.valor_pago, h.valid_from, h.cpf_cnpj, h.cliente AS nome_cliente,
+       h.endereco, h.id_concessionarias AS id_concessionarias_cliente
+FROM vendas v LEFT JOIN ({CLIENTES_HISTORY_SQL}) h
+  ON v.id_clientes = h.id_clientes AND v.data_venda >= h.valid_from AND (h.valid_to IS NULL OR v.data_venda < h.valid_to)
+"""

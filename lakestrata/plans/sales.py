@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from lakestrata.catalog import Lake
 from lakestrata.functions.time import hours_between, utc_date, utc_instant, utc_year
-from lakestrata.operators.versions import latest_version, per_update
+from lakestrata.operators.versions import latest_version, merge_latest, per_update
 from lakestrata.plans.dimensions import (PLACES_SQL, VEICULOS_CURRENT_SQL, current_sql, places,
                                          vehicles)
 from lakestrata.plans.reports import parent_ids
+from lakestrata.sinks.merges import merge_keyed, read_keyed
 from lakestrata.sinks.tables import write_table
 from lakestrata.sources.tables import VENDAS_COLUMNS, read_source
 
@@ -184,13 +185,9 @@ WHERE s.id_vendedores IS NOT NULL
 
 
 def upsert_sales(lake: Lake, batch: DataFrame, table: str = "vendas") -> DataFrame:
-    """Merge a batch into ``silver.<table>`` by sale id: winners under the current-version
-    ordering replace stored rows, new ids are inserted, losers change nothing; the
-    same batch merged twice gives the same table."""
-    from lakestrata.operators.versions import merge_latest
-    from lakestrata.sinks.tables import replace_table
-
-    name = lake.table("silver", table)
-    merged = merge_latest(lake.spark.table(name), batch.select(*VENDAS_COLUMNS), "id_vendas")
-    replace_table(lake.spark, merged, name, lake.new_version())
-    return lake.spark.table(name)
+    """Merge a batch into the keyed table ``silver.<table>`` by sale id: winners under the
+    current-version ordering replace stored rows, new ids are inserted, losers change nothing;
+    the same batch merged twice gives the same table."""
+    merge_keyed(lake, "silver", table, batch.select(*VENDAS_COLUMNS), "id_vendas",
+                lambda rows, new: merge_latest(rows, new, "id_vendas"))
+    return read_keyed(lake, "silver", table)

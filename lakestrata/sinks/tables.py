@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakestrata import paths
-
 MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 
 
@@ -34,25 +32,6 @@ def write_table(df: DataFrame, table: str, mode: str = "overwrite",
     writer.saveAsTable(table)
 
 
-#: The version folder that this process last gave each table.
-_versions: dict[str, str] = {}
-
-
-def replace_table(spark: SparkSession, df: DataFrame, table: str, version: str) -> None:
-    """Replace the rows of an unpartitioned table with a result that may read the same table.
-
-    The result is written to the new folder ``version``, and only then does the catalog point
-    the table there, so a failed write leaves the old rows in place. The folder that an earlier
-    call of this process wrote for the table is removed; files from elsewhere stay.
-    """
-    df.select(*spark.table(table).columns).write.parquet(version)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
-    spark.catalog.refreshTable(table)
-    if table in _versions:
-        paths.delete_tree(spark, _versions[table])
-    _versions[table] = version
-
-
 def _columns(schema: StructType) -> dict[str, str]:
     return {f.name.lower(): f.dataType.simpleString() for f in schema.fields}
 
@@ -66,6 +45,16 @@ def check_types(df: DataFrame, table: str) -> None:
         raise TypeError(f"column types conflict with {table}: {'; '.join(conflicts)}")
 
 
+def add_columns(df: DataFrame, table: str) -> None:
+    """Give an existing table the columns that only ``df`` has; its rows read them as NULL."""
+    check_types(df, table)
+    spark = df.sparkSession
+    have = _columns(spark.table(table).schema)
+    new = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name.lower() not in have]
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(new)})")
+
+
 def with_table_columns(df: DataFrame, table: str) -> DataFrame:
     """``df`` with the columns that only the existing table has, as NULL."""
     if not df.sparkSession.catalog.tableExists(table):
@@ -88,12 +77,7 @@ def append_merge_schema(spark: SparkSession, df: DataFrame, table: str,
     if not spark.catalog.tableExists(table):
         write_table(df, table, "append", partition_by, path)
         return
-    check_types(df, table)
-    have = _columns(spark.table(table).schema)
-    new = [f for f in df.schema.fields if f.name.lower() not in have]
-    if new:
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
+    add_columns(df, table)
     target = spark.table(table).schema
     present = {c.lower(): c for c in df.columns}
     aligned = df.select(*[F.col(f"`{present[f.name.lower()]}`").alias(f.name) if f.name.lower() in present

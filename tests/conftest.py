@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["estados", "cidades", "veiculos", "concessionarias", "vendedores", "clientes", "vendas",
+TABLES = ["estados", "cidades", "veiculos", "concessionarias", "vendedores", "clientes", "vendas", "vendas_mudancas",
           "landed_files", "landed_lines"]
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lakestrata.catalog import Lake
 from lakestrata.operators.actions import filter_equals
 from lakestrata.plans import pipeline
-from lakestrata.sinks.tables import replace_table, write_table
+from lakestrata.sinks.merges import rewrite
+from lakestrata.sinks.tables import write_table
 from lakestrata.sources import landed
 from lakestrata.sources.files import csv_dialect, scan_csv
 from lakestrata.sources.tables import read_source
@@ -31,11 +32,11 @@ def test_failed_replacement_keeps_the_old_rows(spark):
     table = lake.table("silver", "t")
     write_table(spark.range(5), table)
     for n in (6, 7):
-        broken = spark.table(table).select(F.when(F.col("id") == 3, F.raise_error(F.lit("stop")).cast("long")).otherwise(F.col("id")).alias("id"))
+        broken = F.when(F.col("id") == 3, F.raise_error(F.lit("stop")).cast("long")).otherwise(F.col("id")).alias("id")
         with pytest.raises(Exception, match="stop"):
-            replace_table(spark, broken, table, lake.new_version())
+            rewrite(lake, "silver", "t", lambda rows: rows.select(broken))
         assert spark.table(table).count() == n - 1
-        replace_table(spark, spark.table(table).union(spark.range(n - 1, n)), table, lake.new_version())
+        rewrite(lake, "silver", "t", lambda rows: rows.union(spark.range(n - 1, n)))
         assert sorted(r.id for r in spark.table(table).collect()) == list(range(n))
 
 
