@@ -32,10 +32,28 @@ def by_batch(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch
             if batch.num_rows:
                 out = function(batch)
                 yield from out.to_batches() if isinstance(out, pa.Table) else [out]
+        pa.default_memory_pool().release_unused()  # a Python worker lives on between tasks
 
     return df.mapInArrow(run, schema)
 
 
+def row_name() -> Column:
+    """What tells the rows of a corpus apart: doc_id and two hashes of the text, as ids may be
+    null or repeated. Null and empty texts are the same."""
+    text = F.coalesce("text", F.lit(""))
+    return F.struct("doc_id", F.xxhash64(text).alias("hash"), F.xxhash64(F.lit(1), text).alias("hash2"))
+
+
+def only_named(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose name is a doc_id of ``kept``, with the other columns of ``kept``.
+    Rows that repeat doc_id and text are one row if ``kept`` counts several ``_rows``."""
+    kept = kept_table(kept.withColumnRenamed("doc_id", "_id"))
+    found = docs.withColumn("_name", row_name()).join(if_small(kept), F.col("_name").eqNullSafe(F.col("_id")))
+    if not kept.where("_rows > 1").isEmpty():
+        found = found.dropDuplicates(["_name"])
+    return found.drop("_name", "_id", "_rows")
+
+
 def uniform(seed: int, *columns: str) -> Column:
     """A number in [0, 1) that depends on the seed and the columns' values alone."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) * F.lit(2.0**-53)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestrata.llm.common import by_batch, if_small, kept_table
+from lakestrata.llm.common import by_batch, if_small, kept_table, only_named, row_name
 from lakestrata.llm.words import texts
 
 CHUNK = 1 << 12
@@ -117,11 +117,5 @@ def without_copies(docs: DataFrame) -> DataFrame:
 
     A document goes by its doc_id and a hash of its text, since ids may be null or repeated.
     """
-    text = F.coalesce("text", F.lit(""))
-    name = F.struct("doc_id", F.xxhash64(text).alias("hash"), F.xxhash64(F.lit(1), text).alias("hash2"))
-    kept = kept_table(exact_groups(docs.select(name.alias("doc_id"), "text")).where("kept")
-                      .groupBy(F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("_rows")))
-    found = docs.withColumn("_name", name).join(if_small(kept), F.col("_name").eqNullSafe(F.col("_id")))
-    if not kept.where("_rows > 1").isEmpty():
-        found = found.dropDuplicates(["_name"])
-    return found.drop("_name", "_id", "_rows")
+    kept = exact_groups(docs.select(row_name().alias("doc_id"), "text")).where("kept")
+    return only_named(docs, kept.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows")))

@@ -52,13 +52,18 @@ def _letters() -> np.ndarray:
 def letters(text: str) -> np.ndarray:
     """A text's letters in lower case, with a single 0 wherever others stand between them.
 
-    Letters beyond 16 bits are left out, unless a text has no others.
+    Letters beyond 16 bits share the 6,400 numbers that stand for no character.
     """
     points = np.frombuffer(text.encode("utf-16-le", "surrogatepass"), np.uint16)
-    found = _letters()[points]
+    if len(points) != len(text):
+        points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        far = np.unique(points[points > 0xFFFF])
+        far = far[[chr(p).isalpha() for p in far.tolist()]]
+        found = np.where(np.isin(points, far), 0xE000 + points % 6400, _letters()[np.where(points > 0xFFFF, 0, points)])
+        found = found.astype(np.uint64)
+    else:
+        found = _letters()[points]
     keep = found != 0
-    if not keep.any() and any(map(str.isalpha, text)):
-        return np.array([0, 0xFFFF], np.uint64)
     keep[1:] |= keep[:-1]
     return np.concatenate([np.zeros(1, np.uint64), found[keep]])
 
@@ -103,6 +108,8 @@ def train(texts: dict[str, list[str]]) -> Model:
     languages = sorted(texts)
     symbols = {k: [s for t in texts[k] if len(s := letters(t)) > 1] for k in languages}
     languages = [k for k in languages if symbols[k]]
+    if not languages:
+        return Model([], [], [], [], np.zeros(0), np.zeros(0))
     counts = {k: _counts(symbols[k][len(symbols[k]) // 5:] or symbols[k]) for k in languages}
     keys = [np.unique(np.concatenate([counts[k][n][0] for k in languages])) for n in range(ORDER)]
     size = len(keys[0]) + 1.0
@@ -174,6 +181,8 @@ def cross_entropy(model: Model, symbols: np.ndarray) -> np.ndarray:
 
 def labelled_texts(docs: DataFrame, per_language: int) -> dict[str, list[str]]:
     """Up to ``per_language`` texts for each value of lang, picked by a hash of the id."""
+    if "lang" not in docs.columns:
+        return {}
     known, place = docs.where("lang IS NOT NULL AND text IS NOT NULL"), uniform(1, "doc_id")
     sizes = known.groupBy("lang").count().collect()  # one row for each language
     out: dict[str, list[str]] = {r["lang"]: [] for r in sizes}
@@ -196,7 +205,9 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
     ``lang_pred`` is ``und`` with score 0 for a text that is null or has no letter.
     ``score`` is the language's probability among the learned ones. ``rejected`` marks
-    texts without a letter and those that read like none of the languages.
+    texts without a letter and those that read like none of the languages. A model that
+    learned no language knows none and rejects only texts without a letter. Repeated rows are
+    judged each by themselves.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -205,7 +216,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
         for value in batch.column(1):
             symbols = letters(value.as_py() or "")
             if len(symbols) < 2 or not model.languages:
-                rows.append(("und", 0.0, True))
+                rows.append(("und", 0.0, len(symbols) < 2))
                 continue
             found, n = cross_entropy(model, symbols), min(len(symbols) - 1, EVIDENCE)
             best = int(found.argmin())

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestrata.llm.common import if_small, kept_table, running_sum, uniform
+from lakestrata.llm.common import if_small, kept_table, row_name, running_sum, uniform
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -63,10 +63,11 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_epochs: int =
     """How often each document enters the mix.
 
     ``docs`` has doc_id, source and text; further columns are ignored. Sources weigh
-    ``weights`` in turn and share the number of words of all documents. Whole documents are
-    taken, at most ``max_epochs`` times each, so a source misses its target by at most half
-    of the document at the cut. Returns doc_id, source, size, source_size, target, times and
-    taken (= size * times). Null is a source of its own; documents without words have size 0.
+    ``weights`` in turn and share the number of words of all documents. A source's documents are
+    taken in a random order, over and over, until its target is met to the word: the document at
+    the cut gives only its first words. None is taken more than ``max_epochs`` times. Returns
+    doc_id, source, size, source_size, target, times (whole copies) and taken (words). Null is a
+    source of its own; documents without words have size 0.
     The choice depends on the seed, the ids and the sizes alone, so reruns agree.
     """
     rows = kept_table(docs.select("doc_id", "source", word_count().alias("size")))
@@ -76,20 +77,25 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_epochs: int =
     plan = plan.withColumnRenamed("source", "_source")
     epochs = F.floor(F.col("target") / F.greatest(F.col("source_size"), F.lit(1)))
     rest = F.col("target") - epochs * F.col("source_size")
-    times = epochs + (F.col("before") + F.col("size") / 2 < rest).cast("long")
+    part = F.greatest(F.lit(0), F.least(F.col("size"), F.round(rest).cast("long") - F.col("before")))
+    taken = F.least(epochs * F.col("size") + part, F.col("size") * max_epochs)
     return (placed.join(if_small(plan), F.col("source").eqNullSafe(F.col("_source")))
-            .withColumn("times", F.least(times, F.lit(max_epochs)).cast("long"))
-            .select("doc_id", "source", "size", "source_size", "target", "times",
-                    (F.col("size") * F.col("times")).alias("taken")))
+            .withColumn("taken", taken.cast("long"))
+            .select("doc_id", "source", "size", "source_size", "target",
+                    F.floor(F.col("taken") / F.greatest(F.col("size"), F.lit(1))).alias("times"), "taken"))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that the mix takes, each as often as it takes them.
 
-    Rows that share a doc_id are taken equally often.
+    Of a document at a cut the last copy has only the words that are taken, with one blank
+    between them. Rows that repeat doc_id and text are taken equally often.
     """
-    chosen = kept_table(mix(docs, **options).where("times > 0").groupBy(F.col("doc_id").alias("_id"))
-                        .agg(F.max("times").alias("_times")))
-    return (docs.join(if_small(chosen), F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int"))))
-            .drop("_id", "_times", "_copy"))
+    chosen = kept_table(mix(docs.withColumn("doc_id", row_name()), **options).where("taken > 0").groupBy(F.col("doc_id").alias("_id"))
+                        .agg(F.max("times").alias("_times"), F.max(F.col("taken") - F.col("times") * F.col("size")).alias("_part")))
+    copies = F.explode(F.sequence(F.lit(1), (F.col("_times") + (F.col("_part") > 0).cast("long")).cast("int")))
+    words = F.slice(F.regexp_extract_all("text", F.lit(f"({WORD})"), F.lit(1)), F.lit(1), F.col("_part").cast("int"))
+    return (docs.withColumn("_name", row_name()).join(if_small(chosen), F.col("_name").eqNullSafe(F.col("_id")))
+            .withColumn("_copy", copies)
+            .withColumn("text", F.when(F.col("_copy") > F.col("_times"), F.array_join(words, " ")).otherwise(F.col("text")))
+            .drop("_name", "_id", "_times", "_part", "_copy"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestrata.llm.common import by_batch, if_small, kept_table
+from lakestrata.llm.common import by_batch, if_small, kept_table, only_named, row_name
 from lakestrata.llm.words import Words, mix, windows, words
 from lakestrata.operators.components import linked_components
 
@@ -262,6 +262,10 @@ def _labels(links: DataFrame) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns, one row for each doc_id."""
-    kept = kept_table(near_groups(docs).where("kept").select(F.col("doc_id").alias("_id")).distinct())
-    return docs.join(if_small(kept), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    """The documents that stay, with all their columns, one for each group of near copies.
+
+    Documents go by doc_id and text, so different texts that share an id are judged apart.
+    """
+    found = near_groups(docs.select(row_name().alias("doc_id"), "text"))
+    return only_named(docs, found.groupBy("doc_id").agg(F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows"))
+                      .where("_kept").drop("_kept"))

@@ -1,4 +1,7 @@
-"""Pack documents into token sequences of a fixed length by best fit and local search."""
+"""Pack documents into token sequences of a fixed length by local search.
+
+Pieces are first put where they fit as they come. Exchanges between partly filled sequences then
+fill some and empty others."""
 
 from __future__ import annotations
 
@@ -48,14 +51,104 @@ def token_pieces(docs: DataFrame, tokenizer: SharedTokenizer, end_id: int, room:
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
-def best_fit(lengths: list[int], room: int) -> list[list[int]]:
-    """Put pieces, longest first, each into the fullest sequence that still has room."""
+class Packing:
+    """Sequences of at most ``room`` tokens, and indexes of what would fit where.
+
+    Each piece of a partly filled sequence is listed by its reach: the length of the longest piece
+    that could take its place. So are pairs of pieces next to each other in length. Entries of a
+    sequence that has changed since are dropped when they are met.
+    """
+
+    def __init__(self, lengths: list[int], room: int):
+        self.lengths, self.room = lengths, room
+        self.members: list[list[int]] = []
+        self.space: list[int] = []
+        self.version: list[int] = []
+        self.by_space: list[list[tuple[int, int]]] = [[] for _ in range(room + 1)]
+        self.by_reach: list[list[tuple[int, int, tuple[int, ...]]]] = [[] for _ in range(room + 1)]
+        self.spaces = 0  # bit n: there is an entry for n
+
+    def fill(self, k: int, members: list[int]) -> None:
+        """Give sequence ``k`` these pieces, and list them."""
+        if k == len(self.members):
+            self.members.append([])
+            self.space.append(0)
+            self.version.append(0)
+        members = sorted(members, key=self.lengths.__getitem__)
+        sizes = [self.lengths[i] for i in members]
+        space = self.room - sum(sizes)
+        self.members[k], self.space[k] = members, space
+        self.version[k] += 1
+        if members and space:
+            self.by_space[space].append((k, self.version[k]))
+            self.spaces |= 1 << space
+
+    def offer(self, k: int) -> None:
+        """List what the pieces of sequence ``k`` could be exchanged for."""
+        members, space, version = self.members[k], self.space[k], self.version[k]
+        for n in (1, 2):
+            for at in range(len(members) - n + 1) if space else ():
+                given = tuple(members[at:at + n])
+                self.by_reach[space + sum(self.lengths[i] for i in given)].append((k, version, given))
+
+    def with_space(self, least: int, but: int = -1) -> int | None:
+        """The fullest sequence other than ``but`` with room for ``least`` tokens."""
+        open_spaces, aside, found = self.spaces >> least << least, [], None
+        while open_spaces and found is None:
+            space = (open_spaces & -open_spaces).bit_length() - 1
+            entries = self.by_space[space]
+            while entries and found is None:
+                k, version = entries[-1]
+                if version != self.version[k]:
+                    entries.pop()
+                elif k == but:
+                    aside.append(entries.pop())
+                else:
+                    found = k
+            if not entries:
+                self.spaces &= ~(1 << space)
+                open_spaces &= ~(1 << space)
+        for k, version in aside:
+            self.by_space[self.space[k]].append((k, version))
+            self.spaces |= 1 << self.space[k]
+        return found
+
+    def exchange(self, x: int, source: int) -> tuple[int, tuple[int, ...]] | None:
+        """A sequence that piece ``x`` fills to the last token in exchange for one or two smaller
+        pieces, and these."""
+        entries, aside, found = self.by_reach[self.lengths[x]], [], None
+        while entries and found is None:
+            k, version, pieces = entries.pop()
+            if version == self.version[k]:
+                if k == source:
+                    aside.append((k, version, pieces))
+                else:
+                    found = k, pieces
+        entries += aside
+        return found
+
+    def step(self, source: int) -> bool:
+        """Let sequence ``source`` give one of its pieces, the longest that another can take."""
+        for x in reversed(self.members[source]):
+            target, back = self.with_space(self.lengths[x], source), ()
+            if target is None or self.space[target] > self.space[source]:
+                target, back = self.exchange(x, source) or (None, ())
+            if target is not None:
+                self.fill(source, [i for i in self.members[source] if i != x] + list(back))
+                self.fill(target, [i for i in self.members[target] if i not in back] + [x])
+                self.offer(target)
+                return True
+        return False
+
+
+def in_order(lengths: list[int], room: int) -> list[list[int]]:
+    """Put pieces as they come, each into the fullest sequence that still has room."""
     by_space: list[list[list[int]]] = [[] for _ in range(room + 1)]
     open_spaces, out = 0, []  # bit s: a sequence with s places left exists
-    for i in sorted(range(len(lengths)), key=lambda i: (-lengths[i], i)):
-        fits = open_spaces >> lengths[i]
+    for i, size in enumerate(lengths):
+        fits = open_spaces >> size
         if fits:
-            space = lengths[i] + (fits & -fits).bit_length() - 1
+            space = size + (fits & -fits).bit_length() - 1
             sequence = by_space[space].pop()
             if not by_space[space]:
                 open_spaces ^= 1 << space
@@ -63,67 +156,33 @@ def best_fit(lengths: list[int], room: int) -> list[list[int]]:
             space, sequence = room, []
             out.append(sequence)
         sequence.append(i)
-        left = space - lengths[i]
-        if not by_space[left]:
-            open_spaces |= 1 << left
-        by_space[left].append(sequence)
+        by_space[space - size].append(sequence)
+        open_spaces |= 1 << space - size
     return out
 
 
-def _exchange(x: int, others: list[int], space: int, lengths: list[int]) -> tuple[int, tuple[int, ...]]:
-    """The most that a sequence with ``space`` left gains by taking ``x``, and what it gives
-    back for it: nothing, one piece or two."""
-    size, best = lengths[x], (0, ())
-    if size <= space:
-        return size, ()
-    small = sorted((y for y in others if lengths[y] < size), key=lengths.__getitem__)
-    for y in small:
-        gain = size - lengths[y]
-        if best[0] < gain <= space:
-            best = gain, (y,)
-    low, high = 0, len(small) - 1
-    while low < high:  # the pair whose sum is least, but at least size - space
-        gain = size - lengths[small[low]] - lengths[small[high]]
-        if gain > space:
-            low += 1
-        else:
-            if gain > best[0]:
-                best = gain, (small[low], small[high])
-            high -= 1
-    return best
-
-
 def improve(sequences: list[list[int]], lengths: list[int], room: int) -> list[list[int]]:
     """Empty sequences by moves and one-for-one or two-for-one exchanges.
 
-    Every step carries ids from a sequence to one at least as full, the emptiest giving first.
-    That raises the sum of squared fills, so the search ends: when no step is left, or when
-    no packing could need fewer sequences.
+    The emptiest sequences give first. A move goes to a sequence at least as full, and an exchange
+    fills one to the last token, so every step raises the sum of squared fills. The search ends when
+    no sequence has a step left, or when no packing could need fewer sequences.
     """
-    least = -(-sum(lengths) // room)
-    fill = [sum(lengths[i] for i in s) for s in sequences]
-    partly = [k for k in range(len(sequences)) if fill[k] < room]
-
-    def step() -> bool:
-        for n, source in enumerate(partly):
-            for x in sorted(sequences[source], key=lambda i: -lengths[i]):
-                for target in reversed(partly[n + 1:]):
-                    gain, back = _exchange(x, sequences[target], room - fill[target], lengths)
-                    if gain:
-                        sequences[source] = [i for i in sequences[source] if i != x] + list(back)
-                        sequences[target] = [i for i in sequences[target] if i not in back] + [x]
-                        fill[source] -= gain
-                        fill[target] += gain
-                        return True
-        return False
-
-    count = sum(map(bool, sequences))
-    while count > least:
-        partly = sorted((k for k in partly if 0 < fill[k] < room), key=lambda k: (fill[k], k))
-        if not step():
-            break
-        count = sum(map(bool, sequences))
-    return [s for s in sequences if s]
+    packing, least = Packing(lengths, room), -(-sum(lengths) // room)
+    for k, members in enumerate(sequences):
+        packing.fill(k, members)
+        packing.offer(k)
+    count, steps = len(sequences), 1
+    while steps and count > least:
+        steps = 0
+        for source in sorted(range(len(sequences)), key=lambda k: -packing.space[k]):
+            before = steps
+            while packing.members[source] and packing.space[source] and count > least and packing.step(source):
+                steps += 1
+            if steps > before:
+                packing.offer(source)
+                count -= not packing.members[source]
+    return [members for members in packing.members if members]
 
 
 def pack(pieces: DataFrame, room: int) -> DataFrame:
@@ -141,7 +200,7 @@ def pack(pieces: DataFrame, room: int) -> DataFrame:
         group = group.sort_values("_row", ignore_index=True)
         lengths = group["length"].tolist()
         sequence, offset = np.zeros(len(group), np.int64), np.zeros(len(group), np.int64)
-        for k, members in enumerate(improve(best_fit(lengths, room), lengths, room)):
+        for k, members in enumerate(improve(in_order(lengths, room), lengths, room)):
             at = 0
             for i in members:
                 sequence[i], offset[i] = k * groups + group["_group"][0], at

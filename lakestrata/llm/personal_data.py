@@ -315,7 +315,9 @@ def model_spans(model: Model, texts: list[str]) -> list[list[Span]]:
 def fit(docs: DataFrame, texts: int = TRAINING_TEXTS) -> Model:
     """Train on at most ``texts`` documents with digits or at-signs, picked by a hash of the id."""
     useful = docs.where(F.col("text").rlike("[0-9@]")).select("doc_id", uniform(2, "doc_id").alias("place"), "text")
-    return train([r["text"] for r in useful.orderBy("place", "doc_id").limit(texts).collect()])
+    share = 1.2 * texts / max(1, useful.count())  # so only about that many texts reach the driver
+    picked = sorted(useful.where(F.col("place") < share).collect(), key=lambda r: (r["place"], r["doc_id"] or 0, r["text"]))
+    return train([r["text"] for r in picked[:texts]])
 
 
 def find(docs: DataFrame, model: Model) -> DataFrame:

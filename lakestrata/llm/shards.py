@@ -67,16 +67,22 @@ def descend(tree: Node, key: str, seed: int = 5) -> Column:
     return out
 
 
+#: Shards that a cluster of this size or more is taken to have begun with.
+FIRST_SHARDS = 40
+
+
 def assign(docs: DataFrame, shards: int = 40, built_for: int | None = None) -> DataFrame:
     """Shard and place within the shard of every row of ``docs`` (doc_id, text).
 
     Returns doc_id, size (UTF-8 bytes of the text plus 16), text_crc32, shard, slot (gapless
     from 0 in each shard) and grown_shard (the shard if there were one more). The id alone
     decides, so repeated ids share a shard and null ids form one group. Null text is empty.
-    ``built_for`` is the number of shards that the cluster began with, by default all of them.
+    ``built_for`` is the number of shards that the cluster began with; from there on, every
+    further shard takes rows only into itself. It is 40 by default, or all shards if they are fewer,
+    so a cluster that grows from a smaller size should name it.
     """
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    built_for = built_for or shards
+    built_for = built_for or min(shards, FIRST_SHARDS)
     tree, grown = cluster(shards, built_for), cluster(shards + 1, built_for)
     rows = docs.select("doc_id", (F.octet_length(data) + 16).cast("long").alias("size"),
                        F.crc32(data).alias("text_crc32"))

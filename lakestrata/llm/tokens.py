@@ -1,16 +1,17 @@
 """Token ids of whole texts, from the public tokenizer files of the ``tokenizers`` library.
 
-A byte-pair tokenizer first splits a text by a pattern and then encodes each part by itself.
-Corpora repeat their words, so a text is cut where the pattern certainly splits it. Arrow finds
-the distinct words of a group of texts, and the library encodes those that a Python worker
-has not met yet.
+A byte-pair tokenizer first splits a text by a pattern and then encodes each part by itself. These
+patterns always split before a single blank that has visible characters on both sides. Corpora
+repeat their words, so Arrow finds the distinct words between such blanks in a group of texts, the
+library encodes those that a Python worker has not met yet, all in one call, and NumPy puts the
+ids of the texts together.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -18,84 +19,79 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-_L = "A-Za-zÀ-ÖØ-öø-ɏ"
-#: A word, number or run of signs with the blank before it, a single line break, or else
-#: everything up to the next single blank between two visible ASCII characters.
-PART = re.compile(rf" ?(?:[{_L}]++(?=[\x00-\x7f]|\Z)|[0-9]++(?=[\x00-\x7f]|\Z)"
-                  rf"|[!-&(-/:-@\[-`{{-~]++(?=[ \nA-Za-z0-9]|\Z))|\n(?=[!-~{_L}])"
-                  r"|(?s:.)+?(?:(?<=[!-~])(?= [!-~])|\Z)")
-_LETTERS = re.compile(rf" ?[{_L}]+")
-#: Parts that are new in a group of texts are encoded together, with this token between them.
-BETWEEN = " 7"
-#: Distinct strings of each kind that a worker remembers between groups, the earliest first.
+#: New words are encoded together with this sign between them; a word that holds it isn't.
+BETWEEN = "~"
+#: Distinct words that a worker remembers between groups, the earliest first.
 REMEMBERED = 500_000
 #: Texts are encoded in groups of about so many characters.
-GROUP = 4_000_000
+GROUP = 2_000_000
 
 
-class PartIds(dict):
-    """Ids of text parts as little-endian unsigned 32-bit bytes, filled on first use."""
+def gathered(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The stretches ``values[start:start + size]`` one after the other."""
+    before = np.cumsum(size) - size
+    return values[np.repeat(start - before, size) + np.arange(size.sum())]
+
+
+class WordIds:
+    """The ids of words that follow a blank: one array, and where each word's ids begin in it."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.words: dict[str, bytes | None] = {}
-        self.between = self._ids(BETWEEN)[0]
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        self.between = self._ids([f" {BETWEEN}"])[0][0]
+        self.place: dict[str, int] = {}
+        self.ids, self.start = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
-    def __missing__(self, part: str) -> bytes:
-        self[part] = ids = self._ids(part).tobytes()
-        return ids
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, words: list[str]) -> None:
-        """Find the ids of new words, each with the blank before it.
-
-        Parts of letters are encoded in a single call. A word that is empty or begins or ends
-        with white space has no ids of its own, as tokens don't begin with every blank there.
-        """
-        for known in (self, self.words):
-            for old in list(known)[REMEMBERED:]:
-                del known[old]
-        new = {w: PART.findall(" " + w) if w and not (w[0].isspace() or w[-1].isspace()) else None
-               for w in words if w not in self.words}
-        parts = list({p for found in new.values() for p in found or () if p not in self and _LETTERS.fullmatch(p)})
-        if parts:
-            ids = self._ids(BETWEEN.join(parts))
-            ends = np.append(np.flatnonzero(ids == self.between), len(ids))
-            data, at = ids.tobytes(), 0
-            for part, end in zip(parts, ends.tolist(), strict=True):
-                self[part] = data[4 * at:4 * end]
-                at = end + 1
-        for word, found in new.items():
-            self.words[word] = None if found is None else b"".join(map(self.__getitem__, found))
-
-    def of(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, PART.findall(text)))
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Add new words, none of which is empty, holds BETWEEN or has white space at an end."""
+        if words:
+            ids = self._ids([" " + f" {BETWEEN} ".join(words)])[0]
+            sign = ids == self.between
+            ends = np.append(np.flatnonzero(sign), len(ids)) - np.arange(len(words))
+            self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
+            self.start = np.append(self.start, len(self.ids) + ends)
+            self.ids = np.append(self.ids, ids[~sign])
+
+    def forget(self) -> None:
+        """Keep the words that were met first."""
+        for word in list(self.place)[REMEMBERED:]:
+            del self.place[word]
+        self.start = self.start[:len(self.place) + 1].copy()
+        self.ids = self.ids[:self.start[-1]].copy()
+
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of whole texts; equal to what the library returns for them."""
         split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
         found = split.flatten().dictionary_encode()
-        words = found.dictionary.to_numpy(zero_copy_only=False).tolist()
-        place, ends = found.indices.to_numpy(), split.offsets.to_pylist()
-        self.learn(words)
-        ids = [self.words[w] for w in words]
-        whole = np.array([x is None for x in ids], bool)
-        for text, begin, end in zip(texts, ends, ends[1:]):
-            rest = place[begin + 1:end]
-            if whole[rest].any():
-                yield self.of(text)
-            else:
-                yield b"".join([self.of(words[place[begin]]), *map(ids.__getitem__, rest.tolist())])
+        listed = found.dictionary
+        words = listed.to_pylist()
+        word, begin = found.indices.to_numpy(), split.offsets.to_numpy()
+        trimmed = pc.and_(pc.equal(pc.utf8_trim_whitespace(listed), listed), pc.not_equal(listed, ""))
+        plain = pc.and_not(trimmed, pc.match_substring(listed, BETWEEN)).to_numpy(zero_copy_only=False)
+        self.learn([words[i] for i in np.flatnonzero(plain).tolist() if words[i] not in self.place])
+
+        # A text's first word follows no blank. Texts with other words than plain ones are encoded whole.
+        rest = np.ones(len(word), bool)
+        rest[begin[:-1]] = False
+        odd = np.add.reduceat(rest & ~plain[word], begin[:-1]) > 0
+        alone = self._ids([t if o else words[w] for t, o, w in zip(texts, odd.tolist(), word[begin[:-1]].tolist())])
+        place = np.fromiter(map(self.place.get, words, repeat(0)), np.int64, len(words))[word]
+        size = np.where(rest & ~np.repeat(odd, np.diff(begin)), np.diff(self.start, append=self.start[-1])[place], 0)
+        ids, at = gathered(self.ids, self.start[place], size), np.append(0, np.cumsum(size))[begin]
+        self.forget()
+        for first, a, b in zip(alone, at[:-1].tolist(), at[1:].tolist()):
+            yield np.append(first, ids[a:b])
 
 
 @lru_cache(maxsize=2)
-def part_ids(definition: str) -> PartIds:
-    return PartIds(definition)
+def word_ids(definition: str) -> WordIds:
+    return WordIds(definition)
 
 
 class SharedTokenizer:
@@ -106,10 +102,10 @@ class SharedTokenizer:
 
     def encode(self, texts: Iterator[str | None], end_id: int) -> Iterator[np.ndarray]:
         """The ids of each text followed by ``end_id``; null is empty."""
-        parts, end = part_ids(self.definition.value), np.array([end_id], "<u4").tobytes()
+        known, end = word_ids(self.definition.value), np.array([end_id], "<u4")
         for group in _groups(texts):
-            for ids in parts.encode(group):
-                yield np.frombuffer(ids + end, "<u4")
+            for ids in known.encode(group):
+                yield np.append(ids, end)
 
 
 def _groups(texts: Iterator[str | None]) -> Iterator[list[str]]:

@@ -119,7 +119,7 @@ def test_mix_meets_its_targets(spark):
         by_source.setdefault(r.source, []).append(r)
     assert len(rows) == len(texts) and abs(sum(x[0].target for x in by_source.values()) - total) < 1e-6
     for own in by_source.values():
-        assert abs(sum(r.taken for r in own) - own[0].target) <= max(r.size for r in own)
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 0.5
         assert all(r.taken <= 3 * r.size for r in own) and own[0].target <= 3 * own[0].source_size
     assert sorted(map(str, rows)) == sorted(map(str, mixture.mix(documents(spark, texts, sources)).collect()))
     assert mixture.mix(documents(spark, texts).limit(0)).isEmpty()

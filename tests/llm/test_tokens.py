@@ -10,20 +10,20 @@ import numpy as np
 import pytest
 
 from lakestrata.llm import packing, token_blocks
-from lakestrata.llm.tokens import PartIds, SharedTokenizer
+from lakestrata.llm.tokens import WordIds, SharedTokenizer
 from tests.llm.rows import ODD, documents, prose
 
 
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_the_library(file):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], file), encoding="utf-8") as f:
-        parts = PartIds(f.read())
+        parts = WordIds(f.read())
     r = random.Random(3)
-    signs = [*"aé's \n.<1²_œΣ日-T\t#", "̸", " ", "  ", "ll", "<|endoftext|>"]
+    signs = [*"aé's \n.<1²_œΣ日-T\t#", "̸", " ", "  ", "ll", "<|endoftext|>", "~", "\x1c", "\x85", "\u2003", "a", "b", " "]
     texts = [t for t in ODD if t] + [prose(1, 500)] + ["".join(r.choices(signs, k=r.randint(1, 30))) for _ in range(3000)]
     for group in (texts[::2], texts, [""], texts[5:6]):
         for text, ids in zip(group, parts.encode(group), strict=True):
-            assert np.frombuffer(ids, "<u4").tolist() == parts.tokenizer.encode(text, add_special_tokens=False).ids
+            assert ids.tolist() == parts.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("top", [1, 2, 50_000, 2**32])
