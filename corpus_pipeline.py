@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestrata.llm import fingerprints, language_id, mixture, near_copies, packing
-from lakestrata.llm.common import if_small, kept_table
+from lakestrata.llm.common import only_named, row_name
 from lakestrata.llm.queries import SEQUENCE_LENGTH, held_out, tokenizer
 from lakestrata.session import new_run_dir
 
@@ -18,10 +18,9 @@ from lakestrata.session import new_run_dir
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that have no letters or read like none of the languages; name the language
     of those that come without one."""
-    found = language_id.identify(docs, language_id.fit(docs.where(~held_out())))
-    told = kept_table(found.where("NOT rejected").groupBy(F.col("doc_id").alias("_id")).agg(F.max("lang_pred").alias("_lang")))
-    return (docs.join(if_small(told), F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("lang", F.coalesce("lang", "_lang")).drop("_id", "_lang"))
+    found = language_id.identify(docs.select(row_name().alias("doc_id"), "text"), language_id.fit(docs.where(~held_out())))
+    told = found.where("NOT rejected").groupBy("doc_id").agg(F.max("lang_pred").alias("_lang"), F.lit(1).alias("_rows"))
+    return only_named(docs, told).withColumn("lang", F.coalesce("lang", F.nullif("_lang", F.lit("und")))).drop("_lang")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
