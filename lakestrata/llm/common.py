@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -25,6 +26,15 @@ def if_small(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
 
+def free_memory() -> None:
+    """Return what is free to the system at the end of a task, as Python workers live on between
+    tasks and would keep it from those of later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc alone has it
+    if trim:
+        trim(0)
+
+
 def by_batch(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | pa.Table], schema: str) -> DataFrame:
     """Apply ``function`` to every Arrow batch of ``df``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -32,7 +42,7 @@ def by_batch(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch
             if batch.num_rows:
                 out = function(batch)
                 yield from out.to_batches() if isinstance(out, pa.Table) else [out]
-        pa.default_memory_pool().release_unused()  # a Python worker lives on between tasks
+        free_memory()
 
     return df.mapInArrow(run, schema)
 

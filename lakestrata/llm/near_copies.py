@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestrata.llm.common import by_batch, if_small, kept_table, only_named, row_name
+from lakestrata.llm.common import by_batch, free_memory, if_small, kept_table, only_named, row_name
 from lakestrata.llm.words import Words, mix, windows, words
 from lakestrata.operators.components import linked_components
 
@@ -168,6 +168,7 @@ def _to_verify(task: pd.DataFrame) -> pd.DataFrame:
     needed = np.zeros(len(task), bool)
     for i, rest in _promising(task):
         needed[i] = needed[rest] = True
+    free_memory()
     return task[needed]
 
 
@@ -190,6 +191,7 @@ def _links(least: float):
                     if common >= least * (len(sets[i]) + len(sets[j]) - common):
                         joined[max(a, b)] = min(a, b)
                         found.append((node[i], node[j]))
+        free_memory()
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return run

@@ -19,10 +19,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
+from lakestrata.llm.common import free_memory
+
 #: New words are encoded together with this sign between them; a word that holds it isn't.
 BETWEEN = "~"
-#: Distinct words that a worker remembers between groups, the earliest first.
-REMEMBERED = 500_000
+#: Distinct words that a worker remembers between groups of a task, and those between tasks, the
+#: earliest first.
+REMEMBERED, KEPT = 500_000, 50_000
 #: Texts are encoded in groups of about so many characters.
 GROUP = 2_000_000
 
@@ -58,10 +61,11 @@ class WordIds:
             self.start = np.append(self.start, len(self.ids) + ends)
             self.ids = np.append(self.ids, ids[~sign])
 
-    def forget(self) -> None:
+    def forget(self, kept: int = REMEMBERED) -> None:
         """Keep the words that were met first."""
-        for word in list(self.place)[REMEMBERED:]:
+        for word in list(self.place)[kept:]:
             del self.place[word]
+        self.place = dict(self.place)  # a dictionary doesn't shrink by itself
         self.start = self.start[:len(self.place) + 1].copy()
         self.ids = self.ids[:self.start[-1]].copy()
 
@@ -106,6 +110,8 @@ class SharedTokenizer:
         for group in _groups(texts):
             for ids in known.encode(group):
                 yield np.append(ids, end)
+        known.forget(KEPT)
+        free_memory()
 
 
 def _groups(texts: Iterator[str | None]) -> Iterator[list[str]]:
