@@ -25,7 +25,7 @@ from lakestrata.llm.common import free_memory
 BETWEEN = "~"
 #: Distinct words that a worker remembers between groups of a task, and those between tasks, the
 #: earliest first.
-REMEMBERED, KEPT = 500_000, 50_000
+REMEMBERED, KEPT = 500_000, 200_000
 #: Texts are encoded in groups of about so many characters.
 GROUP = 2_000_000
 
