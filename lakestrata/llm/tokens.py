@@ -3,7 +3,7 @@
 A byte-pair tokenizer first splits a text by a pattern and then encodes each part by itself. These
 patterns always split before a single blank that has visible characters on both sides. Corpora
 repeat their words, so Arrow finds the distinct words between such blanks in a group of texts, the
-library encodes those that a Python worker has not met yet, all in one call, and NumPy puts the
+library encodes those that a Python worker has not met yet, many in one call, and NumPy puts the
 ids of the texts together.
 """
 
@@ -23,6 +23,8 @@ from lakestrata.llm.common import free_memory
 
 #: New words are encoded together with this sign between them; a word that holds it isn't.
 BETWEEN = "~"
+#: New words that one call encodes; the library needs some 100 bytes for each of their tokens.
+TOGETHER = 20_000
 #: Distinct words that a worker remembers between groups of a task, and those between tasks, the
 #: earliest first.
 REMEMBERED, KEPT = 500_000, 200_000
@@ -53,11 +55,12 @@ class WordIds:
 
     def learn(self, words: list[str]) -> None:
         """Add new words, none of which is empty, holds BETWEEN or has white space at an end."""
-        if words:
-            ids = self._ids([" " + f" {BETWEEN} ".join(words)])[0]
+        for at in range(0, len(words), TOGETHER):
+            some = words[at:at + TOGETHER]
+            ids = self._ids([" " + f" {BETWEEN} ".join(some)])[0]
             sign = ids == self.between
-            ends = np.append(np.flatnonzero(sign), len(ids)) - np.arange(len(words))
-            self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
+            ends = np.append(np.flatnonzero(sign), len(ids)) - np.arange(len(some))
+            self.place.update(zip(some, range(len(self.place), len(self.place) + len(some))))
             self.start = np.append(self.start, len(self.ids) + ends)
             self.ids = np.append(self.ids, ids[~sign])
 
