@@ -7,16 +7,13 @@ brought into that shape by ``lakestrata.sources.files``.
 
 from __future__ import annotations
 
-import csv
-import re
-import sys
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakestrata.sources.records import PATTERNS, join_lines, split_record
+
 # Candidate field separators in tie-break order: \x01, tab, comma, semicolon, pipe.
-DELIMITERS = ["\x01", "\t", ",", ";", "|"]
+DELIMITERS = list(PATTERNS)
 CSV_KINDS = ("csv", "tsv", "txt")
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss[.SSSSSS][X]"
 
@@ -90,10 +87,6 @@ def detect_delimiters(lines: DataFrame) -> DataFrame:
                     F.coalesce(-F.col("b.neg"), F.lit(0)).cast("bigint").alias("score")))
 
 
-_SPLIT_PATTERNS = {d: ('\\u0001' if d == "\x01" else "\\t" if d == "\t" else "\\" + d if d == "|" else d)
-                   for d in DELIMITERS}
-
-
 def split_line(line: Column, delimiter: Column) -> Column:
     """Fields of one physical line, honouring double quotes within the line.
 
@@ -103,7 +96,7 @@ def split_line(line: Column, delimiter: Column) -> Column:
     one; empty fields become NULL.
     """
     def pattern(d: str) -> str:
-        p = _SPLIT_PATTERNS[d]
+        p = PATTERNS[d]
         return f'{p}("(?:[^"]|"")*"(?={p}|$)|[^{p}]*)'
 
     def fields(d: str) -> Column:
@@ -161,41 +154,14 @@ def detect_headers(lines: DataFrame, delimiters: DataFrame) -> DataFrame:
                     F.coalesce(F.col("typed_columns"), F.lit(0)).cast("int").alias("typed_columns")))
 
 
-#: Stands for a carriage return inside a line while it is parsed; no valid text holds it.
-_RETURN = "\udc0d"
-
-
-def _parse_file(pdf: pd.DataFrame) -> pd.DataFrame:
-    """RFC 4180 records of one file, lines in order; quoted line breaks become '\\n'."""
-    pdf = pdf.sort_values("line_no")
-    delimiter = pdf["delimiter"].iat[0]
-    skip_first = bool(pdf["has_header"].iat[0])
-    numbers = pdf["line_no"].tolist()
-    csv.field_size_limit(sys.maxsize)
-    reader = csv.reader((re.sub("\r(?!$)", _RETURN, line) + "\n" for line in pdf["line"]), delimiter=delimiter, quotechar='"',
-                        doublequote=True, strict=False)
-    out_no, out_fields, consumed = [], [], 0
-    for record in reader:
-        start = numbers[consumed]
-        consumed = reader.line_num
-        if not record or (skip_first and start == numbers[0]):
-            continue
-        out_no.append(start)
-        out_fields.append([f.replace(_RETURN, "\r") or None for f in record])
-    return pd.DataFrame({"path": pdf["path"].iat[0], "line_no": pd.Series(out_no, dtype="int64"),
-                         "fields": pd.Series(out_fields, dtype=object)})
-
-
 def parse_records(lines: DataFrame, delimiters: DataFrame, headers: DataFrame) -> DataFrame:
-    """Records of every csv-kind file as arrays of field text (empty field is NULL).
-
-    A quoted field may span lines, so a file is parsed in line order by one task, the
-    way Spark's own multi-line CSV reader treats a file; files are parsed in parallel.
-    """
+    """Records of every csv-kind file, (path, line_no, fields), as arrays of field text; an
+    empty field is NULL. A quoted field may span lines, and many tasks share a large file."""
     l = (csv_lines(lines).join(delimiters.select("folder", "delimiter"), "folder")
-         .join(headers.select("path", "has_header"), "path")
-         .select("path", "line_no", "line", "delimiter", "has_header"))
-    return l.groupBy("path").applyInPandas(_parse_file, "path string, line_no bigint, fields array<string>")
+         .select("path", "line_no", "line", "delimiter"))
+    return (join_lines(l).join(headers.select("path", "has_header"), "path")
+            .where(~(F.col("has_header") & (F.col("line_no") == 1)))
+            .select("path", "line_no", split_record(F.col("text"), F.col("delimiter")).alias("fields")))
 
 
 def header_names(lines: DataFrame, delimiters: DataFrame, headers: DataFrame) -> DataFrame:
