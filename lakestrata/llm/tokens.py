@@ -66,6 +66,8 @@ class WordIds:
 
     def forget(self, kept: int = REMEMBERED) -> None:
         """Keep the words that were met first."""
+        if len(self.place) <= kept:
+            return
         for word in list(self.place)[kept:]:
             del self.place[word]
         self.place = dict(self.place)  # a dictionary doesn't shrink by itself
@@ -81,14 +83,17 @@ class WordIds:
         word, begin = found.indices.to_numpy(), split.offsets.to_numpy()
         trimmed = pc.and_(pc.equal(pc.utf8_trim_whitespace(listed), listed), pc.not_equal(listed, ""))
         plain = pc.and_not(trimmed, pc.match_substring(listed, BETWEEN)).to_numpy(zero_copy_only=False)
-        self.learn([words[i] for i in np.flatnonzero(plain).tolist() if words[i] not in self.place])
+        known = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(plain & (known < 0))
+        known[new] = len(self.place) + np.arange(len(new))
+        self.learn([words[i] for i in new.tolist()])
 
         # A text's first word follows no blank. Texts with other words than plain ones are encoded whole.
         rest = np.ones(len(word), bool)
         rest[begin[:-1]] = False
         odd = np.add.reduceat(rest & ~plain[word], begin[:-1]) > 0
         alone = self._ids([t if o else words[w] for t, o, w in zip(texts, odd.tolist(), word[begin[:-1]].tolist())])
-        place = np.fromiter(map(self.place.get, words, repeat(0)), np.int64, len(words))[word]
+        place = np.maximum(known, 0)[word]
         size = np.where(rest & ~np.repeat(odd, np.diff(begin)), np.diff(self.start, append=self.start[-1])[place], 0)
         ids, at = gathered(self.ids, self.start[place], size), np.append(0, np.cumsum(size))[begin]
         self.forget()
