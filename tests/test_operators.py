@@ -155,3 +155,12 @@ def test_save_modes_and_schema_merge(spark):
     with pytest.raises(TypeError):
         append_merge_schema(spark, spark.createDataFrame([(3, 1)], "id bigint, a bigint"), merged)
     assert sorted(spark.table(merged).collect()) == sorted([(1, "a", None), (2, None, "b")])
+
+
+def test_partitioned_writes_make_few_files(spark):
+    table = Lake.fresh(spark, "t").table("gold", "many")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df = spark.range(0, 4000, 1, 40).select("id", F.when(F.col("id") % 2 == 0, F.col("id") % 50).alias("p"))
+    write_table(df, table, "overwrite", "p")
+    assert len(spark.table(table).inputFiles()) <= 26 + tasks
+    assert sorted(spark.table(table).collect(), key=lambda r: r.id) == sorted(df.collect(), key=lambda r: r.id)
