@@ -164,3 +164,13 @@ def test_partitioned_writes_make_few_files(spark):
     write_table(df, table, "overwrite", "p")
     assert len(spark.table(table).inputFiles()) <= 26 + tasks
     assert sorted(spark.table(table).collect(), key=lambda r: r.id) == sorted(df.collect(), key=lambda r: r.id)
+
+
+def test_appends_to_partitions_make_few_files(spark):
+    table = Lake.fresh(spark, "t").table("silver", "twice")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df = spark.range(0, 2000, 1, 40).select("id", (F.col("id") % 50).alias("p"))
+    for mode in ("overwrite", "append", "ignore"):
+        write_table(df, table, mode, "p")
+    assert len(spark.table(table).inputFiles()) <= 2 * (50 + tasks)
+    assert spark.table(table).count() == 4000
