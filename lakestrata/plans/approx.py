@@ -64,17 +64,28 @@ def stratified_sample_vendas(spark: SparkSession, source_dir: str, fraction: flo
 
 
 def exact_medians(values: DataFrame, key: str, value: str) -> DataFrame:
-    """Exact median per key (mean of the two middle values for an even count).
+    """Exact median per key (mean of the two middle values for an even count) of non-NULL values.
 
-    Values are first counted per (key, value), so a key's work is proportional to its
-    distinct values, not its rows; a running count over them finds the middle ones.
+    Values are first counted per (key, value). A sketch gives bounds close around each key's
+    median, and exact counts below, within and above them tell where the middle values are. Only
+    that part is sorted, usually a hundredth of a key's values, so no task sorts a frequent key.
+    An error of the sketch makes the part larger, never the median wrong. The few numbers kept per
+    key go to every task, so rows are never sent to one place by their key.
     """
+    bounds = values.groupBy(key).agg(F.percentile_approx(value, [0.495, 0.505], 2000).alias("_bounds"))
     hist = values.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(key).orderBy(value)
-    cum = (hist.withColumn("_cum", F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-           .withColumn("_total", F.sum("_n").over(Window.partitionBy(key))))
+    part = F.when(F.col(value) < F.col("_bounds")[0], 0).when(F.col(value) <= F.col("_bounds")[1], 1).otherwise(2)
+    placed = hist.join(F.broadcast(bounds), key).select(key, value, "_n", part.alias("_part"))
     lo = F.floor((F.col("_total") + 1) / 2)
     hi = F.floor(F.col("_total") / 2) + 1
+    parts = Window.partitionBy(key).orderBy("_part")
+    middle = (placed.groupBy(key, "_part").agg(F.sum("_n").alias("_rows"))
+              .withColumn("_upto", F.sum("_rows").over(parts.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("_total", F.sum("_rows").over(Window.partitionBy(key)))
+              .where((F.col("_upto") >= lo) & (F.col("_upto") - F.col("_rows") < hi)))
+    so_far = Window.partitionBy(key, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    cum = placed.join(F.broadcast(middle), [key, "_part"]).withColumn(
+        "_cum", F.col("_upto") - F.col("_rows") + F.sum("_n").over(so_far))
     return cum.groupBy(key).agg(
         ((F.min(F.when(F.col("_cum") >= lo, F.col(value))) + F.min(F.when(F.col("_cum") >= hi, F.col(value))))
          / 2).alias("median"))
@@ -84,9 +95,9 @@ def payment_outliers(spark: SparkSession, source_dir: str, threshold: float = 5.
     """Sales whose amount is far from their model's median, by |x - median| / MAD."""
     s = read_source(spark, source_dir, "vendas").where(F.col("id_veiculos").isNotNull() & F.col("valor_pago").isNotNull())
     med = exact_medians(s, "id_veiculos", "valor_pago")
-    dev = s.join(med, "id_veiculos").withColumn("_dev", F.abs(F.col("valor_pago") - F.col("median")))
+    dev = s.join(F.broadcast(med), "id_veiculos").withColumn("_dev", F.abs(F.col("valor_pago") - F.col("median")))
     mad = exact_medians(dev.select("id_veiculos", "_dev"), "id_veiculos", "_dev").withColumnRenamed("median", "mad")
-    scored = dev.join(mad, "id_veiculos").withColumn(
+    scored = dev.join(F.broadcast(mad), "id_veiculos").withColumn(
         "score", F.try_divide(F.col("_dev").cast("double"), F.when(F.col("mad") != 0, F.col("mad").cast("double"))))
     return scored.where(F.col("score") > threshold).select(
         "id_vendas", "id_veiculos", "valor_pago", F.col("median").cast("double").alias("median_paid"), "score")

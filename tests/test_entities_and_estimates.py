@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import re
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,3 +119,12 @@ def test_price_model_beats_the_vehicle_mean(spark, data_root, folder):
             .agg(F.avg(F.abs(F.col("label") - F.coalesce("m", F.lit(overall))))).first()[0])
     model = scored.agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
     assert model < base
+
+
+def test_medians_sort_only_the_middle_of_a_key(spark):
+    values = {1: [(i * 7919) % 10007 - 50 for i in range(5000)], 2: [5, 1], 3: [4], 4: [2, 2, 2, 9, 9, 9]}
+    df = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs], "k bigint, v bigint")
+    medians = approx.exact_medians(df, "k", "v")
+    assert {r.k: r.median for r in medians.collect()} == {k: statistics.median(vs) for k, vs in values.items()}
+    plan = medians._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"windowspecdefinition\(k#\d+L?, v#", plan)
