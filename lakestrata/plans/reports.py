@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, TimestampType
+from pyspark.sql.types import DataType, DecimalType, StringType, TimestampType
 
 from lakestrata.functions.time import hours_between, utc_month, utc_wall_clock
 from lakestrata.sources.tables import SOURCE_SCHEMAS, read_source
@@ -137,32 +139,31 @@ def _duplicate_sql(name: str) -> str:
 DUPLICATE_ROWS_SQL = "\nUNION ALL\n".join(_duplicate_sql(n) for n in SOURCE_SCHEMAS)
 
 
+def profile_column(df: DataFrame, table_name: str, column: str) -> DataFrame:
+    """The profile of one column, from its distinct values and their counts."""
+    kind, value = df.schema[column].dataType, F.col("value")
+    counted = df.select(F.col(column).alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    total = lambda n: F.coalesce(F.sum(n), F.lit(0)).cast("bigint")
+    is_text = isinstance(kind, StringType)
+    return counted.agg(
+        total(F.col("n")).alias("rows"), total(F.when(value.isNull(), F.col("n"))).alias("nulls"),
+        F.count(value).alias("distinct_values"), F.min(value).alias("lo"), F.max(value).alias("hi"),
+        (F.max(F.length(value)) if is_text else F.lit(None)).cast("int").alias("max_length"),
+        (total(F.when(value.rlike(r"^\s*$"), F.col("n"))) if is_text else F.lit(None).cast("bigint")).alias("blank_values")
+    ).select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"), "rows", "nulls", "distinct_values",
+             _text_of(kind, F.col("lo")).alias("min_value"), _text_of(kind, F.col("hi")).alias("max_value"),
+             "max_length", "blank_values")
+
+
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
-    """One row per column: rows, NULLs, exact distinct values, typed min and max as
-    text, longest string and blank strings; a single aggregation over the table."""
-    measures = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        col, is_text = F.col(c), isinstance(df.schema[c].dataType, StringType)
-        measures += [F.count(col).alias(f"nn{i}"), F.count_distinct(col).alias(f"nd{i}"),
-                     F.min(col).alias(f"lo{i}"), F.max(col).alias(f"hi{i}"),
-                     (F.max(F.length(col)) if is_text else F.lit(None).cast("int")).alias(f"ml{i}"),
-                     (F.count(F.when(col.rlike(r"^\s*$"), 1)) if is_text else F.lit(None).cast("bigint")).alias(f"bl{i}")]
-    agg = df.agg(*measures)
-    rows = []
-    for i, c in enumerate(df.columns):
-        rows.append(F.struct(
-            F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
-            F.col("_rows").alias("rows"), (F.col("_rows") - F.col(f"nn{i}")).alias("nulls"),
-            F.col(f"nd{i}").alias("distinct_values"),
-            _text_of(df, c, F.col(f"lo{i}")).alias("min_value"),
-            _text_of(df, c, F.col(f"hi{i}")).alias("max_value"),
-            F.col(f"ml{i}").cast("int").alias("max_length"),
-            F.col(f"bl{i}").cast("bigint").alias("blank_values")))
-    return agg.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
-
-
-def _text_of(df: DataFrame, column: str, value):
-    if isinstance(df.schema[column].dataType, TimestampType):
+    """One row per column: rows, NULLs, exact distinct values, typed min and max as text, longest
+    string and blank strings. Each column is read and grouped by itself: counting the distinct
+    values of all columns at once would copy every row, at full width, once per column."""
+    return reduce(DataFrame.unionByName, [profile_column(df, table_name, c) for c in df.columns])
+
+
+def _text_of(kind: DataType, value: Column) -> Column:
+    if isinstance(kind, TimestampType):
         return F.date_format(utc_wall_clock(value), "yyyy-MM-dd HH:mm:ss.SSSSSS")
     return value.cast("string")
 

@@ -9,7 +9,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from lakestrata.plans import approx, customers
+from lakestrata.plans import approx, customers, reports
 from lakestrata.plans.ml import price_features, train_and_score
 from lakestrata.sources.tables import read_source
 
@@ -128,3 +128,12 @@ def test_medians_sort_only_the_middle_of_a_key(spark):
     assert {r.k: r.median for r in medians.collect()} == {k: statistics.median(vs) for k, vs in values.items()}
     plan = medians._jdf.queryExecution().optimizedPlan().toString()
     assert not re.search(r"windowspecdefinition\(k#\d+L?, v#", plan)
+
+
+def test_profile_does_not_copy_rows_per_column(spark):
+    df = spark.createDataFrame([(1, "b"), (2, " "), (2, None), (None, "b")], "n bigint, t string")
+    profile = reports.profile_table(df, "x")
+    assert sorted(tuple(r) for r in profile.collect()) == [
+        ("x", "n", 4, 1, 2, "1", "2", None, None), ("x", "t", 4, 1, 2, " ", "b", 1, 1)]
+    assert tuple(reports.profile_table(df.limit(0), "x").first()) == ("x", "n", 0, 0, 0, None, None, None, None)
+    assert "Expand" not in profile._jdf.queryExecution().optimizedPlan().toString()
