@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from lakestrata import paths
 from lakestrata.catalog import Lake
 from lakestrata.operators.actions import filter_equals
 from lakestrata.plans import pipeline
@@ -77,3 +78,12 @@ def test_headerless_folder_with_a_single_line_file(spark, tmp_path):
     (tmp_path / "b.csv").write_text("4;z;2025-01-03 10:00:00\n")
     assert csv_dialect(spark, str(tmp_path)) == {"sep": ";", "header": False, "multiLine": False}
     assert scan_csv(spark, str(tmp_path)).count() == 4
+
+
+def test_raw_batches_are_packed_and_read_back_whole(spark):
+    lake = Lake.fresh(spark, "packed")
+    df = spark.createDataFrame([(1, 'a "b",\nc'), (2, None)], "id bigint, t string")
+    folder = pipeline.export_table(df, lake, "t")
+    files = [path for path, _, _ in paths.list_files(spark, folder) if "/part-" in path]
+    assert files and all(path.endswith(".csv.gz") for path in files)
+    assert bag(pipeline.read_raw_batch(spark, folder, df.schema).collect()) == bag(df.collect())
