@@ -174,3 +174,15 @@ def test_appends_to_partitions_make_few_files(spark):
         write_table(df, table, mode, "p")
     assert len(spark.table(table).inputFiles()) <= 2 * (50 + tasks)
     assert spark.table(table).count() == 4000
+
+
+def test_few_tasks_list_the_folders_of_a_partitioned_table(spark):
+    table, context = Lake.fresh(spark, "t").table("silver", "listed"), spark.sparkContext
+    folders = 4 * context.defaultParallelism + 40
+    context.setJobGroup("listed", "")
+    write_table(spark.range(folders).select("id", F.col("id").alias("p")), table, "overwrite", "p")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    seen = context.statusTracker()
+    stages = [seen.getStageInfo(s) for j in seen.getJobIdsForGroup("listed") for s in seen.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) < folders
+    assert spark.table(table).count() == folders
