@@ -6,6 +6,7 @@ All customers, sales and changes here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,8 +17,10 @@ from lakestrata.catalog import Lake
 from lakestrata.functions.crypto import decrypt
 from lakestrata.operators.asof import join_as_of
 from lakestrata.plans import analytics, erasure, gold_jobs, incremental, repurchase
+from lakestrata.plans.pipeline import read_raw_batch
 from lakestrata.session import new_run_dir
 from lakestrata.sinks import merges
+from lakestrata.sinks.raw import batch_name
 from lakestrata.sources.tables import SOURCE_SCHEMAS
 from lakestrata.streaming import jobs
 
@@ -144,12 +147,42 @@ def test_erasure_leaves_no_trace_in_any_file(spark):
         for layer, name in (("bronze", "clientes"), ("silver", "clientes"), ("gold", "analise_vendas_clientes")):
             assert [r.id_clientes for r in lake.read(layer, name).collect()] == [3]
     files = [f.removeprefix("file:") for f, size, _ in paths.list_files(spark, lake.root) if size and not f.endswith(".crc")]
-    text = "".join(str(pq.ParquetFile(f).read().to_pydict()) if f.endswith(".parquet") else open(f, encoding="latin-1").read() for f in files)
+    text = "".join(str(pq.ParquetFile(f).read().to_pydict()) if f.endswith(".parquet") else
+                   (gzip.open if f.endswith(".gz") else open)(f, "rt", encoding="latin-1").read() for f in files)
     assert "Caio" in text
     for trace in ("Alva", "alva", "Velha", "Rua Um", "RUA UM", "111", "999"):
         assert trace not in text
 
 
+def test_interrupted_erasure_loses_no_raw_rows(spark, monkeypatch):
+    lake = Lake.fresh(spark, "erase")
+    source = {"clientes": table(spark, "clientes", [customer(1, "Ana", "1"), customer(2, "Bia", "2")]),
+              "vendas": table(spark, "vendas", [sale(1, 1), sale(2, 2)])}
+    incremental.Night(lake, source, day(1), KEY).run()
+    land = erasure.land_csv
+
+    def stops(rows, *args):
+        land(rows.limit(0), *args)
+        raise RuntimeError("stop")
+
+    erase = lambda: erasure.erase_customers(lake, spark.createDataFrame([(1,)], "id_clientes long"), KEY)
+    monkeypatch.setattr(erasure, "land_csv", stops)
+    with pytest.raises(RuntimeError):
+        erase()
+    monkeypatch.setattr(erasure, "land_csv", land)
+    erase()
+    raw = {t: read_raw_batch(spark, lake.raw_folder(t) + "/" + batch_name(day(1)), df.schema).collect() for t, df in source.items()}
+    assert [(r.id_clientes, r.cpf_cnpj, r.cliente) for r in raw["clientes"]] == [(2, "2", "Bia")]
+    assert sorted((r.id_vendas, r.id_clientes or 0) for r in raw["vendas"]) == [(1, 0), (2, 2)]
+
+
+def test_merges_shuffle_rows_once(spark):
+    rows = table(spark, "vendas", [sale(1), sale(1, paid=20, updated=1), sale(2)])
+    newest = incremental._newest(rows, "vendas", KEY)
+    assert sorted((r.id_vendas, int(r.valor_pago)) for r in newest.collect()) == [(1, 20), (2, 10)]
+    assert newest._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
+
+
 def test_as_of_join_by_hand(spark):
     events = spark.createDataFrame([(1, 5), (1, 10), (1, 15), (1, 15), (1, 30), (2, 5), (None, 5), (1, None), (3, 1)], "k long, at long")
     states = spark.createDataFrame([(1, 10, "a"), (1, 20, None), (1, 30, "c"), (2, 6, "x"), (None, 1, "n")], "k long, since long, s string")
