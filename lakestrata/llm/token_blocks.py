@@ -65,9 +65,10 @@ def _pack_slice(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     rows = ids.reshape(-1, BLOCK)
     least = rows.min(axis=1)
     rest = rows - least[:, None]
-    ordered = np.sort(rest, axis=1)
-    widths = np.stack([_bits(ordered[:, BLOCK - 1 - int(share * BLOCK)]) for share in OUTLIERS])
-    over = np.stack([(_bits(rest) > w[:, None]).sum(axis=1) for w in widths])
+    needed = _bits(rest)
+    ordered = np.sort(needed, axis=1)
+    widths = np.stack([ordered[:, BLOCK - 1 - int(share * BLOCK)] for share in OUTLIERS])
+    over = np.stack([(needed > w[:, None]).sum(axis=1) for w in widths])
     best = (widths.astype(np.int64) * (BLOCK // 8) + over * 5).argmin(axis=0)
     width, count = widths[best, np.arange(len(rows))], over[best, np.arange(len(rows))]
     sizes = width.astype(np.int64) * (BLOCK // 8) + count * 5
@@ -79,7 +80,7 @@ def _pack_slice(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
             bits = (rest[at][:, :, None] >> np.arange(w, dtype=np.uint32) & np.uint32(1)).astype(np.uint8)
             packed = np.packbits(bits.reshape(len(at), -1), axis=1, bitorder="little")
             payload[start[at][:, None] + np.arange(packed.shape[1])] = packed
-    row, place = np.nonzero(_bits(rest) > width[:, None])
+    row, place = np.nonzero(needed > width[:, None])
     at, value = _exceptions(start, width, count)
     payload[at] = place
     payload[value[:, None] + np.arange(4)] = rest[row, place].astype("<u4").view(np.uint8).reshape(-1, 4)

@@ -19,13 +19,35 @@ def test_ids_equal_the_library(file):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], file), encoding="utf-8") as f:
         parts = WordIds(f.read())
     r = random.Random(3)
-    signs = [*"aé's \n.<1²_œΣ日-T\t#", "̸", " ", "  ", "ll", "<|endoftext|>", "~", "\x1c", "\x85", "\u2003", "a", "b", " "]
+    signs = [*"aéİ=,'s \n.<1²_œΣ日-T\t#", "̸", " ", "  ", "ll", "<|endoftext|>", "~", "\x1c", "\x85", "\u2003", "a", "b", " "]
     texts = [t for t in ODD if t] + [prose(1, 500)] + ["".join(r.choices(signs, k=r.randint(1, 30))) for _ in range(3000)]
     for group in (texts[::2], texts, [""], texts[5:6]):
         for text, ids in zip(group, parts.encode(group), strict=True):
             assert ids.tolist() == parts.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_are_encoded_once_whatever_stands_beside_them():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        parts = WordIds(f.read())
+    texts = ["a harbour, lantern.", "a lantern, harbour. lantern", "a (lantern), x.'s\n\nlantern,\nharbour; \u00fcber,\u00fcber."]
+    known = []
+    for text in texts:
+        assert [x.tolist() for x in parts.encode([text])] == [parts.tokenizer.encode(text, add_special_tokens=False).ids]
+        known.append(len(parts.place))
+    assert known[0] == known[1]
+
+
+def test_frequent_parts_are_remembered():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        parts = WordIds(f.read())
+    for text in ("a one two three four", "a four five", "a four five six"):
+        list(parts.encode([text]))
+    parts.forget(3, 3)
+    assert set(parts.place) == {" a", " four", " five"}
+    assert [x.tolist() for x in parts.encode(["a five six four"])] == [
+        parts.tokenizer.encode("a five six four", add_special_tokens=False).ids]
+
+
 @pytest.mark.parametrize("top", [1, 2, 50_000, 2**32])
 def test_blocks_round_trip(top):
     r = np.random.default_rng(2)
